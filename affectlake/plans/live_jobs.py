@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from affectlake.functions.labels import GAZE_CLASSES
 from affectlake.operators import metrics, snapshots
@@ -106,9 +107,8 @@ def session_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     (rows.repartition("session_id").sortWithinPartitions("session_id", "frame")
          .write.partitionBy("session_id").option("header", True).option("timestampFormat", CSV_TIMESTAMP)
          .csv(out))
-    schema = rows.drop("session_id").schema
-    back = (spark.read.option("header", True).option("timestampFormat", CSV_TIMESTAMP)
-            .schema(schema.add("session_id", "long")).csv(out))
+    schema = T.StructType([*rows.drop("session_id").schema.fields, T.StructField("session_id", T.LongType())])
+    back = spark.read.option("header", True).option("timestampFormat", CSV_TIMESTAMP).schema(schema).csv(out)
     return back.select(*snapshots.REPORT_COLUMNS)
 
 

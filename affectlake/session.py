@@ -60,3 +60,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the configured shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), "rdd-checkpoints"))
+
+
+def make_package_importable(spark: SparkSession) -> None:
+    """Let Python workers import this package when it is not installed on the workers.
+
+    Jobs that run Python code inside tasks call this before building their
+    plan.  It adds the package's parent folder to the ``PYTHONPATH`` that new
+    Python functions carry; on a cluster where the package is shipped with
+    ``--py-files`` or installed, the extra entry is harmless.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    parts = [p for p in env.get("PYTHONPATH", os.environ.get("PYTHONPATH", "")).split(os.pathsep) if p]
+    if root not in parts:
+        env["PYTHONPATH"] = os.pathsep.join([root, *parts])
