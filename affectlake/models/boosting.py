@@ -41,7 +41,8 @@ class BoostingParams:
 
 # Reference presets: rounds, depth and rate of each trained booster.
 EEG_PILOT = BoostingParams(rounds=300, depth=6, rate=0.1)
-EEG_FINAL = BoostingParams(rounds=1200, depth=14, rate=0.02, row_sample=0.9, col_sample="0.9", min_rows_per_leaf=2)
+EEG_FINAL = BoostingParams(rounds=1200, depth=14, rate=0.02, row_sample=0.9, col_sample="0.9", min_rows_per_leaf=2,
+                           validation_tol=0.001)
 GAZE_BOOSTING = BoostingParams(rounds=200, depth=4, rate=0.1)
 GAZE_CATEGORICAL = BoostingParams(rounds=150, depth=6, rate=0.1)
 ENSEMBLE_BOOSTING = BoostingParams(rounds=400, depth=6, rate=0.05, row_sample=0.8, col_sample="0.8")
@@ -103,3 +104,44 @@ def fit_boosting(train: DataFrame, label_col: str, classes: Sequence, params: Bo
         models.append(est.fit(d.withColumn("_bin", (F.col(label_col) == k).cast("double"))))
     d.unpersist()
     return OneVsRestBoostingModel(list(classes), models, list(features))
+
+
+def staged_probabilities(model: OneVsRestBoostingModel, df: DataFrame, chunk: int = 50,
+                         features_col: str = core.FEATURES_COL) -> DataFrame:
+    """``df`` plus ``staged``: per boosting round r = 1..R, the class probabilities after r rounds.
+
+    Each class's margin after r rounds is the weighted sum of its first r trees
+    (a booster that stopped early keeps its last margin); the binary
+    probability is MLlib's ``1 / (1 + exp(-2 margin))`` and the classes are
+    divided by their sum, as in :meth:`OneVsRestBoostingModel.transform`.
+    Trees are applied ``chunk`` at a time and the partial sums checkpointed,
+    so the plan stays small however many rounds the boosters ran.
+    """
+    sizes = [len(m.trees) for m in model.models]
+    d = df.withColumns({f"_inc{k}": F.array().cast("array<double>") for k in range(len(sizes))})
+    for k, m in enumerate(model.models):
+        trees, weights = m.trees, m.treeWeights
+        for start in range(0, len(trees), chunk):
+            cols = []
+            for t in range(start, min(start + chunk, len(trees))):
+                tree = trees[t].copy().setFeaturesCol(features_col).setPredictionCol(f"_t{t}")
+                d = tree.transform(d)
+                cols.append(F.col(f"_t{t}") * F.lit(float(weights[t])))
+            d = d.withColumn(f"_inc{k}", F.concat(F.col(f"_inc{k}"), F.array(*cols)))
+            d = d.drop(*[f"_t{t}" for t in range(start, min(start + chunk, len(trees)))]).checkpoint()
+    rounds = max(sizes)
+
+    def cumulative(k):
+        return F.aggregate(F.col(f"_inc{k}"), F.array().cast("array<double>"),
+                           lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + x)))
+
+    d = d.withColumns({f"_cum{k}": cumulative(k) for k in range(len(sizes))})
+
+    def prob_at(k, r):
+        margin = F.element_at(F.col(f"_cum{k}"), F.least(r, F.lit(sizes[k])))
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
+
+    staged = F.transform(F.sequence(F.lit(1), F.lit(rounds)),
+                         lambda r: core.normalized([prob_at(k, r) for k in range(len(sizes))]))
+    return d.withColumn("staged", staged).drop(*[f"_inc{k}" for k in range(len(sizes))],
+                                               *[f"_cum{k}" for k in range(len(sizes))])
