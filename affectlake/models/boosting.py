@@ -39,7 +39,7 @@ class BoostingParams:
     seed: int = 42
 
 
-# Reference presets: rounds, depth and rate of each trained booster.
+# Presets of each trained booster: rounds, depth, rate, sampling and leaf size.
 EEG_PILOT = BoostingParams(rounds=300, depth=6, rate=0.1)
 EEG_FINAL = BoostingParams(rounds=1200, depth=14, rate=0.02, row_sample=0.9, col_sample="0.9", min_rows_per_leaf=2,
                            validation_tol=0.001)
