@@ -7,7 +7,8 @@ pairs of a bucket:
 
 1. every member against the bucket's smallest id, which joins most groups;
 2. in buckets whose members still belong to different components, members of
-   different components against each other, in blocks of bounded size.
+   different components against each other, in blocks of bounded size.  A task
+   verifies what it finds there itself and returns links only.
 
 Each comparison reads the signatures in batches and stops when the posterior
 probability that the similarity reaches the threshold falls below ``miss``.
@@ -32,7 +33,7 @@ from affectlake.plans.output import persist_result
 from affectlake.session import make_package_importable
 
 _STEP = 16
-_BLOCK = 1024
+_BLOCK = 512
 
 
 def fewest_matches(threshold: float, miss: float) -> list[int]:
@@ -91,7 +92,9 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         if len(b):
             keys = bands(_signature_array(b.column("signature")))
-            yield batch(key=keys.ravel(), id=np.repeat(b.column("id").to_numpy(), keys.shape[1]))
+            n, wide = keys.shape
+            yield batch(key=keys.ravel(), band=np.tile(np.arange(wide, dtype=np.int32), n),
+                        id=np.repeat(b.column("id").to_numpy(), wide))
 
 
 def _likely_pairs(least: list[int]):
@@ -104,19 +107,34 @@ def _likely_pairs(least: list[int]):
     return run
 
 
-def _compare_blocks(least: list[int]):
-    """Compare the two blocks of a group; members of one component are linked already."""
+def _compare_blocks(least: list[int], percent: int):
+    """Link the documents of a group's two blocks that belong to different components.
+
+    A pair that meets in several bands is verified in the first of them.
+    """
     def run(table: pa.Table) -> pa.Table:
         ids, component, block = (table[c].to_numpy() for c in ("id", "component", "block"))
         signature = _signature_array(table["signature"].combine_chunks())
+        keys = bands(signature)
+        band = table["band"][0].as_py()
+        shingles = table["shingles"].combine_chunks()
+        first, codes = shingles.offsets.to_numpy() - shingles.offsets[0].as_py(), shingles.flatten().to_numpy()
+        sizes = np.diff(first)
         one = np.flatnonzero(block == table["lo"][0].as_py())
         other = np.flatnonzero(block == table["hi"][0].as_py())
-        found = []
+        found = [np.zeros((2, 0), np.int64)]
         for i in one.tolist():
             right = other[(component[other] != component[i]) & ((ids[other] > ids[i]) | (block[other] != block[i]))]
             right = right[_similar(signature, signature, np.full(len(right), i), right, least)]
-            found.append(np.stack([np.full(len(right), ids[i]), ids[right]]))
-        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+            right = right[~(keys[right, :band] == keys[i, :band]).any(axis=1)]
+            if len(right):
+                own = codes[first[i]:first[i + 1]]
+                theirs = np.concatenate([codes[first[j]:first[j + 1]] for j in right])
+                at = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
+                common = np.add.reduceat((own[at] == theirs).astype(np.int64), np.cumsum(sizes[right]) - sizes[right])
+                right = right[100 * common >= percent * (sizes[i] + sizes[right] - common)]
+                found.append(np.stack([np.full(len(right), ids[i]), ids[right]]))
+        a, b = np.concatenate(found, axis=1)
         return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
     return run
 
@@ -125,8 +143,10 @@ def _shingles(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for row, sets in shingle_sets(b.column("text"), length):
+                codes = sets.codes.view(np.int64)
+                codes = codes[np.lexsort((codes, np.repeat(np.arange(len(sets.sizes)), sets.sizes)))]
                 yield batch(id=b.column("id").slice(row, len(sets.sizes)), shingles=pa.ListArray.from_arrays(
-                    pa.array(sets.first.astype(np.int32)), pa.array(sets.codes.view(np.int64))))
+                    pa.array(sets.first.astype(np.int32)), pa.array(codes)))
     return run
 
 
@@ -160,7 +180,7 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, m
     copies = sets.select("id", *marks).join(lead, marks).where("id != lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))
     single = kept(sets.join(lead, marks).where("id = lead").select("id", "signature").dropDuplicates(["id"]), "distinct")
 
-    entries = in_tasks(single, _band_rows, "key long, id long")
+    entries = in_tasks(single, _band_rows, "key long, band int, id long")
     buckets = entries.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     entries = kept(entries.join(buckets, "key").where("id != pivot"), "buckets")
 
@@ -187,11 +207,11 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, m
     rows = (
         members.join(apart, "key").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
         .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("key", "id", "component", "block", F.least("block", "with").alias("lo"), F.greatest("block", "with").alias("hi"))
-        .join(single, "id")
+        .select("key", "band", "id", "component", "block", F.least("block", "with").alias("lo"), F.greatest("block", "with").alias("hi"))
+        .join(single.join(full, "id"), "id")
     )
-    late = rows.groupBy("key", "lo", "hi").applyInArrow(_compare_blocks(least), "a long, b long").distinct()
-    component = connected_components(copies.unionByName(links).unionByName(verified(late)))
+    late = rows.groupBy("key", "lo", "hi").applyInArrow(_compare_blocks(least, percent), "a long, b long")
+    component = connected_components(copies.unionByName(links).unionByName(late))
     return (
         described.select("id", "n_shingles").join(component, "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
