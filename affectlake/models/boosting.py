@@ -7,16 +7,19 @@ from a softmax implementation, but the preset knobs (rounds, depth, rate, row
 and column sampling, minimum rows per leaf) carry over.  L1/L2 leaf penalties
 and Hessian child weights have no MLlib counterpart and are not accepted.
 
-With ``validation_fraction > 0`` a seeded part of the *training* rows is held
-back and each booster stops when its validation loss stops improving, so the
-round count is cut back to what the data supports.
+Every booster runs all its rounds.  Only with ``validation_fraction > 0`` is a
+seeded part of the *training* rows held back, and each booster then stops when
+its validation loss stops improving.  The classes are fitted side by side, as
+each round is a chain of short Spark jobs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +27,8 @@ from pyspark.sql import functions as F
 from affectlake.models import core
 from affectlake.operators.sampling import uniform_draw
 
+ROWS_A_TASK = 20_000
+
 
 @dataclass
 class BoostingParams:
@@ -33,7 +38,7 @@ class BoostingParams:
     row_sample: float = 1.0
     col_sample: str = "all"
     min_rows_per_leaf: int = 1
-    validation_fraction: float = 0.15
+    validation_fraction: float = 0.0
     validation_tol: float = 0.01
     max_bins: int = 32
     seed: int = 42
@@ -41,10 +46,9 @@ class BoostingParams:
 
 # Presets of each trained booster: rounds, depth, rate, sampling and leaf size.
 EEG_PILOT = BoostingParams(rounds=300, depth=6, rate=0.1)
-EEG_FINAL = BoostingParams(rounds=1200, depth=14, rate=0.02, row_sample=0.9, col_sample="0.9", min_rows_per_leaf=2,
-                           validation_tol=0.001)
+EEG_FINAL = BoostingParams(rounds=1200, depth=14, rate=0.02, row_sample=0.9, col_sample="0.9", min_rows_per_leaf=2)
 GAZE_BOOSTING = BoostingParams(rounds=200, depth=4, rate=0.1)
-GAZE_CATEGORICAL = BoostingParams(rounds=150, depth=6, rate=0.1)
+GAZE_CATEGORICAL = BoostingParams(rounds=150, depth=6, rate=0.1, validation_fraction=0.15, validation_tol=0.001)
 ENSEMBLE_BOOSTING = BoostingParams(rounds=400, depth=6, rate=0.05, row_sample=0.8, col_sample="0.8")
 
 
@@ -89,9 +93,10 @@ def fit_boosting(train: DataFrame, label_col: str, classes: Sequence, params: Bo
     use_valid = params.validation_fraction > 0
     if use_valid:
         d = d.withColumn("_is_valid", uniform_draw(params.seed, "validation", *id_cols) < params.validation_fraction)
-    d = d.cache()
-    models = []
-    for k in range(len(classes)):
+    # Each round runs several jobs over all partitions, so they hold no fewer rows than pay for a task.
+    d = d.coalesce(max(1, d.count() // ROWS_A_TASK)).cache()
+
+    def fit(k: int):
         est = GBTClassifier(featuresCol=features_col, labelCol="_bin", maxIter=params.rounds, maxDepth=params.depth,
                             stepSize=params.rate, subsamplingRate=params.row_sample,
                             featureSubsetStrategy=params.col_sample, minInstancesPerNode=params.min_rows_per_leaf,
@@ -101,7 +106,10 @@ def fit_boosting(train: DataFrame, label_col: str, classes: Sequence, params: Bo
             est = est.setWeightCol(weight_col)
         if use_valid:
             est = est.setValidationIndicatorCol("_is_valid")
-        models.append(est.fit(d.withColumn("_bin", (F.col(label_col) == k).cast("double"))))
+        return est.fit(d.withColumn("_bin", (F.col(label_col) == k).cast("double")))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(classes))) as pool:
+        models = list(pool.map(inheritable_thread_target(d.sparkSession)(fit), range(len(classes))))
     d.unpersist()
     return OneVsRestBoostingModel(list(classes), models, list(features))
 

@@ -68,6 +68,11 @@ def write_meta(path: str, meta: dict) -> None:
         .write.mode("overwrite").text(path.rstrip("/") + "/meta")
 
 
+def extend_meta(path: str, more: dict) -> None:
+    """Add entries to a bundle's metadata and keep those its model wrote."""
+    write_meta(path, {**read_meta(path), **more})
+
+
 def read_meta(path: str) -> dict:
     spark = SparkSession.getActiveSession()
     return json.loads(spark.read.text(path.rstrip("/") + "/meta").first()[0])

@@ -64,10 +64,38 @@ def unstandardize(df: DataFrame, stats: dict) -> DataFrame:
     return df.withColumns({c: F.col(c) * F.lit(s) + F.lit(m) for c, (m, s) in stats.items()})
 
 
-def medians(df: DataFrame, features: Sequence[str] = GAZE_FEATURES) -> dict:
+def _middle(df: DataFrame, column: str, most_rows: int) -> float | None:
+    """Exact median of one column.
+
+    Approximate quantiles bracket the middle, the rows below are counted, and
+    the search goes on inside the bracket until at most ``most_rows`` are left.
+    """
+    values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("v"))
+    n = values.count()
+    if not n:
+        return None
+
+    def at(rank: int) -> float:
+        inside, size, below = values, n, 0
+        while size > most_rows:
+            place = (rank - below) / size
+            low, high = inside.agg(F.percentile_approx("v", [max(0.0, place - 0.001), min(1.0, place + 0.001)], 10000)).first()[0]
+            less, equal, within = inside.agg(
+                F.count_if(F.col("v") < low), F.count_if(F.col("v") == low), F.count_if(F.col("v").between(low, high))).first()
+            if below + less <= rank < below + less + equal:
+                return low
+            if not below + less <= rank < below + less + within or within == size:
+                return inside.orderBy("v").offset(rank - below).first()[0]
+            inside, size, below = inside.where(F.col("v").between(low, high)), within, below + less
+        return sorted(r[0] for r in inside.collect())[rank - below]
+
+    return (at((n - 1) // 2) + at(n // 2)) / 2
+
+
+def medians(df: DataFrame, features: Sequence[str] = GAZE_FEATURES,
+            most_rows: int = 20_000) -> dict:
     """Exact median per feature over non-null values (mean of the two middle values for even counts)."""
-    row = df.agg(*[F.median(c).alias(c) for c in features]).first()
-    return {c: row[c] for c in features}
+    return {c: _middle(df, c, most_rows) for c in features}
 
 
 def impute(df: DataFrame, fill: dict) -> DataFrame:
