@@ -198,7 +198,8 @@ def with_rejection(found: DataFrame, share: float = 0.999) -> DataFrame:
     """
     limits = found.where("bits is not null").groupBy("lang_pred").agg(
         (1.1 * F.percentile_approx("bits", share, 10_000)).alias("limit"))
-    return found.join(limits, "lang_pred", "left").withColumn(
+    # The limits are a row for each language, so they can be sent to every task.
+    return found.join(F.broadcast(limits), "lang_pred", "left").withColumn(
         "accepted", F.coalesce(F.col("bits") <= F.col("limit"), F.lit(False))).drop("limit")
 
 
