@@ -61,6 +61,36 @@ def report_rows(log: DataFrame) -> DataFrame:
                       *[class_score(c).alias(f"prob_{c}") for c in GAZE_CLASSES])
 
 
+def report_headers(log: DataFrame, controls: DataFrame) -> DataFrame:
+    """Per logged session: first start, first stop, logged entries and the emotion classes."""
+    entries = log.groupBy("session_id").agg(F.count(F.lit(1)).alias("total_entries"))
+    times = first_stops(controls).select("session_id", F.col("started_at").alias("session_start"),
+                                         F.col("stopped_at").alias("session_end"))
+    return entries.join(times, "session_id", "left").select(
+        "session_id", "session_start", "session_end", "total_entries",
+        F.array(*[F.lit(c) for c in GAZE_CLASSES]).alias("classes"))
+
+
+def emotion_episodes(log: DataFrame) -> DataFrame:
+    """Longest runs of successive snapshots with the same predicted emotion, numbered within their session.
+
+    Snapshots are compared and episodes counted in pieces of a session, so a
+    long session stays spread over many tasks.
+    """
+    d = dedupe_log(log).select("session_id", "frame", "timestamp", "emotion", "confidence")
+    d = seq.with_history(seq.dense_positions(d, ["session_id"], "frame"), "pos", 1)
+    earlier = F.lag("emotion").over(seq.history_window(["session_id"], "pos"))
+    starts = (F.col("pos") == 1) | ~F.col("emotion").eqNullSafe(earlier)
+    d = seq.keep_home(d.withColumn("_starts", starts.cast("int")))
+    d = seq.prefix_label_counts(d, "session_id", "frame", "_starts", [1],
+                                F.floor(F.col("frame") / seq.DEFAULT_CHUNK_WIDTH))
+    return d.groupBy("session_id", (F.col("_before_0") + F.col("_starts")).alias("episode")).agg(
+        F.min_by("emotion", "frame").alias("emotion"), F.min("frame").alias("first_frame"),
+        F.max("frame").alias("last_frame"), F.min_by("timestamp", "frame").alias("started_at"),
+        F.max_by("timestamp", "frame").alias("ended_at"), F.count(F.lit(1)).alias("n_snapshots"),
+        F.avg("confidence").alias("mean_confidence"))
+
+
 def session_summary(log: DataFrame) -> DataFrame:
     """Per session: distinct frames, time range, most predicted emotion, mean confidence.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from affectlake.functions.labels import GAZE_CLASSES
-from affectlake.operators import metrics, snapshots
+from affectlake.operators import drift, metrics, snapshots
 from affectlake.plans.output import persist_result
 from affectlake.session import run_folder
 from affectlake.sources import read_table
@@ -112,6 +112,50 @@ def session_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(*snapshots.REPORT_COLUMNS)
 
 
+def session_report_json(spark: SparkSession, folder: str) -> DataFrame:
+    """One JSON-lines report per session: a header line, then its records by frame; returns what they read back as.
+
+    A report is the folder of its session.  Its files in name order hold its
+    lines in order, so a long session is written by several tasks.
+    """
+    log = read_table(spark, folder, "snapshot_log")
+    rows = snapshots.report_rows(log)
+    headers = snapshots.report_headers(log, read_table(spark, folder, "session_controls"))
+    options = {"ignoreNullFields": "false", "timestampFormat": CSV_TIMESTAMP}
+
+    def lines(df: DataFrame, kind: str, place: int, frame) -> DataFrame:
+        content = F.struct(*[c for c in df.columns if c != "session_id"])
+        return df.select("session_id", F.lit(place).alias("place"), frame.alias("frame"),
+                         F.to_json(F.struct(content.alias(kind)), options).alias("line"))
+
+    out = f"{run_folder(spark, 'session_report_json')}/reports"
+    order = ["session_id", "place", "frame"]
+    (lines(headers, "header", 0, F.lit(None).cast("long")).unionByName(lines(rows, "record", 1, F.col("frame")))
+     .repartitionByRange(*order).sortWithinPartitions(*order).select("session_id", "line")
+     .write.partitionBy("session_id").text(out))
+    schema = T.StructType([T.StructField("header", headers.drop("session_id").schema),
+                           T.StructField("record", rows.drop("session_id").schema),
+                           T.StructField("session_id", T.LongType())])
+    back = spark.read.schema(schema).option("timestampFormat", CSV_TIMESTAMP).json(out)
+    head = back.where(F.col("header").isNotNull()).select(F.col("session_id").alias("_session"), "header.*")
+    records = back.where(F.col("record").isNotNull()).select("session_id", "record.*")
+    return records.join(head, F.col("session_id").eqNullSafe(F.col("_session"))).select(
+        "session_id", *[c for c in headers.columns if c != "session_id"],
+        *[c for c in snapshots.REPORT_COLUMNS if c != "session_id"])
+
+
+def live_emotion_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Timeline of each live session: which emotion was predicted, from when to when."""
+    return snapshots.emotion_episodes(read_table(spark, folder, "snapshot_log"))
+
+
+def gaze_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance between the live gaze features and those the gaze models learned from."""
+    train = read_table(spark, folder, "gaze_trials").where(F.col("Emotion").isNotNull())
+    live = snapshots.dedupe_log(read_table(spark, folder, "snapshot_log"))
+    return drift.feature_drift(train, live, snapshots.FEATURES)
+
+
 def session_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Start, stop and sample accounting of every controlled live session."""
     return snapshots.session_lifecycle(read_table(spark, folder, "session_controls"),

@@ -96,6 +96,41 @@ SESSION_REPORT_ROWS_SQL = """SELECT session_id, timestamp, frame, emotion, round
   coalesce(probs['sad'], 0.0) AS prob_sad
 FROM snapshot_log"""
 
+SESSION_REPORT_JSON_SQL = f"""WITH c AS (
+  SELECT session_id, min("at") FILTER (WHERE action = 'start') AS session_start,
+    min("at") FILTER (WHERE action = 'stop') AS session_end FROM session_controls GROUP BY session_id),
+r AS ({SESSION_REPORT_ROWS_SQL})
+SELECT r.*, session_start, session_end, count(*) OVER (PARTITION BY r.session_id) AS total_entries,
+  ['anger', 'disgust', 'fear', 'happy', 'sad'] AS classes
+FROM r LEFT JOIN c ON r.session_id = c.session_id"""
+
+LIVE_EMOTION_EPISODES_SQL = f"""WITH d AS ({SNAPSHOT_LOG_DEDUPE_SQL}),
+s AS (SELECT *, row_number() OVER w AS pos,
+    emotion IS DISTINCT FROM lag(emotion) OVER w AS changed
+  FROM d WINDOW w AS (PARTITION BY session_id ORDER BY frame)),
+e AS (SELECT *, sum(CASE WHEN pos = 1 OR changed THEN 1 ELSE 0 END)
+    OVER (PARTITION BY session_id ORDER BY frame) AS episode FROM s)
+SELECT session_id, episode::BIGINT AS episode, any_value(emotion) AS emotion, min(frame) AS first_frame,
+  max(frame) AS last_frame, arg_min(timestamp, frame) AS started_at, arg_max(timestamp, frame) AS ended_at,
+  count(*) AS n_snapshots, avg(confidence) AS mean_confidence
+FROM e GROUP BY session_id, episode"""
+
+GAZE_FEATURE_DRIFT_SQL = f"""WITH d AS ({SNAPSHOT_LOG_DEDUPE_SQL}),
+names AS (SELECT unnest(['avg_x', 'avg_y', 'std_x', 'std_y', 'avg_pupil', 'saccade_speed']) AS feature),
+v AS (
+  SELECT feature, v, 1 AS a, 0 AS b FROM (SELECT avg_x, avg_y, std_x, std_y, avg_pupil, saccade_speed
+    FROM gaze_trials WHERE Emotion IS NOT NULL) UNPIVOT (v FOR feature IN (*)) WHERE NOT isnan(v)
+  UNION ALL
+  SELECT feature, v, 0, 1 FROM (SELECT avg_x, avg_y, std_x, std_y, avg_pupil, saccade_speed FROM d)
+    UNPIVOT (v FOR feature IN (*)) WHERE NOT isnan(v)),
+g AS (SELECT feature, sum(a) OVER w / nullif(sum(a) OVER (PARTITION BY feature), 0)
+      - sum(b) OVER w / nullif(sum(b) OVER (PARTITION BY feature), 0) AS gap
+  FROM v WINDOW w AS (PARTITION BY feature ORDER BY v))
+SELECT feature, n_train, n_live, mean_train, mean_live, drift FROM names
+LEFT JOIN (SELECT feature, sum(a)::BIGINT AS n_train, sum(b)::BIGINT AS n_live, avg(v) FILTER (WHERE a = 1) AS mean_train,
+  avg(v) FILTER (WHERE b = 1) AS mean_live FROM v GROUP BY feature) USING (feature)
+LEFT JOIN (SELECT feature, max(abs(gap)) AS drift FROM g GROUP BY feature) USING (feature)"""
+
 SESSION_LIFECYCLE_SQL = """WITH c AS (
   SELECT session_id, min("at") FILTER (WHERE action = 'start') AS started_at,
     min("at") FILTER (WHERE action = 'stop') AS stopped_at,

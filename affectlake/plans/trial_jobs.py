@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affectlake.operators import eeg, sampling, trials
-from affectlake.plans.output import write_table
+from affectlake.operators import augment, eeg, sampling, trials
+from affectlake.plans.output import persist_result, write_table
 from affectlake.session import run_folder
 from affectlake.sources import read_table
 from affectlake.sources.tables import GAZE_FEATURES
@@ -74,3 +74,21 @@ def gaze_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 def gaze_target_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered target statistics of subject and stimulus per label."""
     return trials.target_encoding(_trials(spark, folder), seed=SEED)
+
+
+def gaze_smote_augment(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced and jittered trials; the table and the class counts before and after are written.
+
+    Trials without a label or with a missing or non-finite feature are left out.
+    """
+    t = _trials(spark, folder).where(F.col("Emotion").isNotNull())
+    t = t.where(" AND ".join(f"abs({c}) < double('Infinity')" for c in GAZE_FEATURES))
+    stats = trials.feature_stats(t)
+    ranked = sampling.rank_within(
+        trials.standardize(t, stats).withColumn("_u", sampling.uniform_draw(SEED, "base", "row_id")), "Emotion", "_u")
+    ranked = persist_result(spark, ranked.drop("_u"), "gaze_smote_augment", "standardized")
+    out = persist_result(spark, augment.balance_and_jitter(ranked, stats, seed=SEED), "gaze_smote_augment")
+    counts = out.groupBy("Emotion").agg(F.count_if(~F.col("is_synthetic")).alias("n_before"),
+                                        F.count(F.lit(1)).alias("n_after"))
+    persist_result(spark, counts, "gaze_smote_augment", "class_counts")
+    return out.select("row_id", "Subject", "Emotion", "stimulus_id", *GAZE_FEATURES, "is_synthetic")

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from affectlake.plans import live_jobs, live_sql
@@ -18,6 +20,9 @@ CASES = [
     ("live_session_summary", live_sql.LIVE_SESSION_SUMMARY_SQL),
     ("session_report_rows", live_sql.SESSION_REPORT_ROWS_SQL),
     ("session_report_csv", live_sql.SESSION_REPORT_ROWS_SQL),
+    ("session_report_json", live_sql.SESSION_REPORT_JSON_SQL),
+    ("live_emotion_episodes", live_sql.LIVE_EMOTION_EPISODES_SQL),
+    ("gaze_feature_drift", live_sql.GAZE_FEATURE_DRIFT_SQL),
     ("session_lifecycle", live_sql.SESSION_LIFECYCLE_SQL),
     ("live_stream_lateness", live_sql.LIVE_STREAM_LATENESS_SQL),
     ("live_latest_state", live_sql.LIVE_LATEST_STATE_SQL),
@@ -36,3 +41,19 @@ def test_dedupe_is_idempotent(spark, odd):
     once = live_jobs.snapshot_log_dedupe(spark, odd)
     twice = dedupe_log(once)
     assert once.count() == twice.count() == once.select("session_id", "frame").distinct().count()
+
+
+def test_json_report_lines_are_in_order(spark, odd, tmp_path):
+    """Each session's folder, read in file order, starts with the header and goes on by frame."""
+    spark.conf.set("affectlake.output.dir", str(tmp_path))
+    try:
+        live_jobs.session_report_json(spark, odd)
+    finally:
+        spark.conf.unset("affectlake.output.dir")
+    folders = list(tmp_path.glob("session_report_json/*/reports/session_id=*"))
+    assert folders
+    for folder in folders:
+        lines = [json.loads(x) for f in sorted(folder.glob("part-*")) for x in f.read_text().splitlines()]
+        assert {"session_start", "session_end", "total_entries", "classes"} == set(lines[0]["header"])
+        frames = [x["record"]["frame"] for x in lines[1:]]
+        assert frames == sorted(frames) and len(frames) == lines[0]["header"]["total_entries"]
