@@ -1,155 +1,321 @@
-"""Multiclass gradient-boosted trees as one MLlib binary booster per class.
-
-MLlib's ``GBTClassifier`` is binary.  Each class gets a booster of
-class-versus-rest; the positive-class probabilities are divided by their sum.
-This optimises a different loss from a softmax booster, so fitted trees differ
-from a softmax implementation, but the preset knobs (rounds, depth, rate, row
-and column sampling, minimum rows per leaf) carry over.  L1/L2 leaf penalties
-and Hessian child weights have no MLlib counterpart and are not accepted.
-
-Every booster runs all its rounds.  Only with ``validation_fraction > 0`` is a
-seeded part of the *training* rows held back, and each booster then stops when
-its validation loss stops improving.  The classes are fitted side by side, as
-each round is a chain of short Spark jobs.
+"""Softmax gradient-boosted trees, grown by tasks that keep their rows and share sums.
+
+All rounds run in one barrier stage.  Each task holds a part of the training
+rows as small bin numbers.  A round grows one tree for each class, level by
+level: every task sums the gradients of its rows by node, feature and bin, and
+the tasks exchange these sums, so all of them choose the same splits.  What is
+exchanged depends on the depth, the features and the bins, not on the rows.
+A lost executor restarts the stage, which gives the same trees again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from base64 import b64decode, b64encode
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from math import ceil
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import BarrierTaskContext
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affectlake.models import core
 from affectlake.operators.sampling import uniform_draw
+from affectlake.session import make_package_importable, run_folder
 
-ROWS_A_TASK = 20_000
+ROWS_A_TASK = 200_000
+_NODES = "round int, node int, feature int, threshold double, below int, value double, gain double"
+_SCORED_AT_ONCE = 512
 
 
 @dataclass
 class BoostingParams:
+    """Settings of a booster; ``validation_fraction`` of the rows choose the best round by accuracy."""
+
     rounds: int = 100
     depth: int = 5
     rate: float = 0.1
     row_sample: float = 1.0
-    col_sample: str = "all"
-    min_rows_per_leaf: int = 1
+    col_sample: float = 1.0
+    min_child_weight: float = 1.0
+    min_gain: float = 0.0
+    l1: float = 0.0
+    l2: float = 1.0
     validation_fraction: float = 0.0
-    validation_tol: float = 0.01
-    max_bins: int = 32
+    bins: int = 64
     seed: int = 42
 
 
-# Presets of each trained booster: rounds, depth, rate, sampling and leaf size.
+# Presets of each trained booster: rounds, depth, rate, sampling, leaf size and penalties.
 EEG_PILOT = BoostingParams(rounds=300, depth=6, rate=0.1)
-EEG_FINAL = BoostingParams(rounds=1200, depth=14, rate=0.02, row_sample=0.9, col_sample="0.9", min_rows_per_leaf=2)
-GAZE_BOOSTING = BoostingParams(rounds=200, depth=4, rate=0.1)
-GAZE_CATEGORICAL = BoostingParams(rounds=150, depth=6, rate=0.1, validation_fraction=0.15, validation_tol=0.001)
-ENSEMBLE_BOOSTING = BoostingParams(rounds=400, depth=6, rate=0.05, row_sample=0.8, col_sample="0.8")
+EEG_FINAL = BoostingParams(rounds=1200, depth=14, rate=0.02, row_sample=0.9, col_sample=0.9, min_child_weight=2,
+                           min_gain=0.1, l1=0.4, l2=1.6)
+GAZE_BOOSTING = BoostingParams(rounds=200, depth=4, rate=0.1, l1=0.5)
+GAZE_CATEGORICAL = BoostingParams(rounds=150, depth=6, rate=0.1, validation_fraction=0.15)
+ENSEMBLE_BOOSTING = BoostingParams(rounds=400, depth=6, rate=0.05, row_sample=0.8, col_sample=0.8)
+
+
+def _softmax(margins: np.ndarray) -> np.ndarray:
+    """Probabilities along the last axis."""
+    e = np.exp(margins - margins.max(axis=-1, keepdims=True))
+    return e / e.sum(axis=-1, keepdims=True)
+
+
+def _over_all_tasks(own: np.ndarray) -> np.ndarray:
+    """The sum of an array over the tasks of the barrier stage."""
+    context = BarrierTaskContext.get()
+    if len(context.getTaskInfos()) == 1:
+        return own
+    parts = context.allGather(b64encode(own.astype(np.float64).tobytes()).decode())
+    return np.sum([np.frombuffer(b64decode(p)) for p in parts], axis=0).reshape(own.shape)
+
+
+def _pull(slopes: np.ndarray, params: BoostingParams) -> np.ndarray:
+    """Gradient sums, drawn towards zero by the L1 penalty."""
+    return np.sign(slopes) * np.maximum(np.abs(slopes) - params.l1, 0)
+
+
+def _strength(sums: np.ndarray, params: BoostingParams) -> np.ndarray:
+    """How much rows with these gradient and curvature sums lower the loss as one leaf."""
+    return _pull(sums[0], params)**2 / np.maximum(sums[1] + params.l2, 1e-9)
+
+
+def _best_splits(sums: np.ndarray, total: np.ndarray, params: BoostingParams) -> tuple[np.ndarray, ...]:
+    """Gain, feature, last bin below and sums below of each node's best split."""
+    below = np.cumsum(sums, axis=3)[..., :-1]
+    above = total[:, :, None, None] - below
+    gain = _strength(below, params) + _strength(above, params) - _strength(total, params)[:, None, None]
+    least = max(params.min_child_weight, 1e-9)
+    gain[(below[1] < least) | (above[1] < least)] = 0
+    each, cuts = np.arange(total.shape[1]), gain.shape[2]
+    best = gain.reshape(len(each), -1).argmax(axis=1)
+    feature, cut = best // cuts, best % cuts
+    return gain[each, feature, cut], feature, cut, below[:, each, feature, cut]
+
+
+def _grow(bins: np.ndarray, slopes: np.ndarray, params: BoostingParams) -> tuple[np.ndarray, np.ndarray]:
+    """One tree for each class from its rows' gradients and curvatures (2 x classes x rows).
+
+    Returns the nodes (feature, cut, first child, value, gain; a class's root
+    has its number) and the value that each class adds to each row.
+    """
+    _, classes, rows = slopes.shape
+    width = bins.shape[1]
+    slopes = slopes.reshape(2, -1)
+    entry = np.arange(classes * rows)
+    place = np.repeat(np.arange(classes), rows)
+    total = _over_all_tasks(slopes.reshape(2, classes, rows).sum(axis=2))
+    added, levels, known = np.zeros(classes * rows), [], 0
+    for depth in range(params.depth + 1):
+        nodes = total.shape[1]
+        value = -params.rate * _pull(total[0], params) / np.maximum(total[1] + params.l2, 1e-9)
+        known += nodes
+        gain, feature, cut = np.zeros(nodes), np.zeros(nodes, np.int64), np.zeros(nodes, np.int64)
+        if depth < params.depth:
+            cell = ((place[:, None] * width + np.arange(width)) * params.bins + bins[entry % rows]).ravel()
+            sums = np.stack([np.bincount(cell, np.repeat(s[entry], width), nodes * width * params.bins) for s in slopes])
+            sums = _over_all_tasks(sums.reshape(2, nodes, width, params.bins))
+            gain, feature, cut, below = _best_splits(sums, total, params)
+        split = gain > max(params.min_gain, 1e-9)
+        child = np.where(split, 2 * np.cumsum(split) - 2, -1)
+        levels.append(np.stack([np.where(split, feature, -1), cut, np.where(split, child + known, -1), value,
+                                np.where(split, gain, 0)]))
+        stay = split[place]
+        added[entry[~stay]] = value[place[~stay]]
+        if not split.any():
+            break
+        entry, place = entry[stay], place[stay]
+        place = child[place] + (bins[entry % rows, feature[place]] > cut[place])
+        total = np.stack([below[:, split], total[:, split] - below[:, split]], axis=2).reshape(2, -1)
+    return np.concatenate(levels, axis=1), added.reshape(classes, rows)
+
+
+def _boost(edges: np.ndarray, classes: int, params: BoostingParams):
+    """The task function: rows in, and from the first task the nodes of all trees out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if len(b)]
+        width = len(edges)
+
+        def column(name: str) -> np.ndarray:
+            return np.concatenate([np.zeros(0), *(b.column(name).to_numpy(zero_copy_only=False) for b in held)])
+
+        binned = [np.stack([np.searchsorted(e, x, side="right") for e, x in zip(edges, np.asarray(b.column("x").flatten()).reshape(
+            -1, width).T, strict=True)], axis=1).astype(np.uint8) for b in held]
+        bins = np.concatenate([np.zeros((0, width), np.uint8), *binned])
+        label, weight, valid = column("label").astype(np.int64), column("weight"), column("valid").astype(bool)
+        draw = column("draw")
+        truth = (label == np.arange(classes)[:, None]).astype(float)
+        margins, trees, hits = np.zeros(truth.shape), [], []
+        for r in range(params.rounds):
+            chance = np.random.default_rng([params.seed, r])
+            columns = np.sort(chance.permutation(width)[:ceil(params.col_sample * width)])
+            taken = (draw + chance.random()) * (2 * r + 1) * 7919 % 1 < params.row_sample  # a new order of the rows' draws
+            p = _softmax(margins.T).T
+            slopes = np.stack([p - truth, np.maximum(2 * p * (1 - p), 1e-16)]) * (weight * taken * ~valid)
+            nodes, added = _grow(bins[:, columns], slopes, params)
+            margins += added
+            feature = np.where(nodes[0] < 0, -1, columns[nodes[0].astype(int)])
+            nodes[1] = np.where(feature < 0, 0, edges[feature, np.minimum(nodes[1].astype(int), edges.shape[1] - 1)])
+            nodes[0] = feature
+            trees.append(nodes)
+            hits.append(((margins.argmax(axis=0) == label) & valid).sum())
+        rounds = int(np.argmax(_over_all_tasks(np.array(hits, float)))) + 1 if params.validation_fraction else params.rounds
+        if BarrierTaskContext.get().partitionId() == 0:
+            for r, nodes in enumerate(trees[:rounds]):
+                n = nodes.shape[1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, r, np.int32)), pa.array(np.arange(n, dtype=np.int32)), pa.array(nodes[0].astype(np.int32)),
+                     pa.array(nodes[1]), pa.array(nodes[2].astype(np.int32)), pa.array(nodes[3]), pa.array(nodes[4])],
+                    [f.split()[0] for f in _NODES.split(", ")])
+    return run
 
 
 @dataclass
-class OneVsRestBoostingModel:
+class BoostedTreesModel:
+    """Fitted trees as one table of nodes, ordered by round and node."""
+
     classes: list
-    models: list
-    features: list = field(default_factory=list)
+    features: list
+    nodes: pa.Table
+
+    @cached_property
+    def _trees(self) -> dict[str, np.ndarray]:
+        t = {c: self.nodes[c].to_numpy() for c in self.nodes.column_names}
+        first = np.searchsorted(t["round"], np.arange(self.rounds))
+        t["below"] = np.where(t["feature"] < 0, -1, t["below"] + first[t["round"]])
+        t["roots"] = (first[:, None] + np.arange(len(self.classes))).ravel()
+        return t
+
+    @property
+    def rounds(self) -> int:
+        return int(self.nodes["round"][-1].as_py()) + 1
+
+    def _paths(self, x: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The nodes where the rows stand in all trees, and where they go next, until none moves."""
+        t, rows = self._trees, np.arange(len(x))[:, None]
+        at = np.broadcast_to(t["roots"], (len(x), len(t["roots"])))
+        while True:
+            feature = t["feature"][at]
+            to = np.where(feature < 0, at, t["below"][at] + ~(x[rows, feature] < t["threshold"][at]))
+            yield at, to
+            if (to == at).all():
+                return
+            at = to
+
+    def staged_margins(self, x: np.ndarray) -> np.ndarray:
+        """Rows x rounds x classes: the sum of the trees up to each round."""
+        for _, leaf in self._paths(x):
+            pass
+        return np.cumsum(self._trees["value"][leaf].reshape(len(x), self.rounds, -1), axis=1)
+
+    def contributions(self, x: np.ndarray) -> np.ndarray:
+        """Rows x classes x (features and a base): parts that add up to the margins.
+
+        Each step down a tree changes the expected value; the change is credited
+        to the feature that the step asks for.  The roots make the base.
+        """
+        t, classes, width = self._trees, len(self.classes), x.shape[1] + 1
+        owner = np.arange(len(x))[:, None] * classes + np.tile(np.arange(classes), self.rounds)
+        size = len(x) * classes * width
+        parts = np.bincount((owner * width + width - 1).ravel(), np.tile(t["value"][t["roots"]], len(x)), size)
+        for at, to in self._paths(x):
+            moved = at != to
+            parts += np.bincount(owner[moved] * width + t["feature"][at[moved]], (t["value"][to] - t["value"][at])[moved], size)
+        return parts.reshape(len(x), classes, width)
+
+    def with_output(self, df: DataFrame, name: str, kind: str, compute, features_col: str = core.FEATURES_COL) -> DataFrame:
+        """Add a column that ``compute`` gives for blocks of feature rows as (nested) lists of doubles."""
+        make_package_importable(df.sparkSession)
+
+        @F.arrow_udf(kind)
+        def apply(vectors: pa.Array) -> pa.Array:
+            x = np.asarray(vectors.flatten(), dtype=float).reshape(len(vectors), -1)
+            blocks = [compute(self, x[k:k + _SCORED_AT_ONCE]) for k in range(0, len(x), _SCORED_AT_ONCE)]
+            if not blocks:
+                return pa.array([], _arrow_type(kind))
+            out = np.concatenate(blocks)
+            column = pa.array(out.ravel())
+            for depth in range(out.ndim - 1, 0, -1):
+                many = int(np.prod(out.shape[:depth]))
+                column = pa.ListArray.from_arrays(pa.array(np.arange(many + 1, dtype=np.int32) * out.shape[depth]), column)
+            return column
+        return df.withColumn(name, apply(vector_to_array(F.col(features_col))))
 
     def transform(self, df: DataFrame, features_col: str = core.FEATURES_COL) -> DataFrame:
-        d = df
-        for k, m in enumerate(self.models):
-            m = m.copy().setFeaturesCol(features_col).setProbabilityCol(f"_prob{k}") \
-                .setRawPredictionCol(f"_raw{k}").setPredictionCol(f"_pred{k}")
-            d = m.transform(d)
-            d = d.withColumn(f"_p{k}", core.prob_array(f"_prob{k}")[1]).drop(f"_prob{k}", f"_raw{k}", f"_pred{k}")
-        d = d.withColumn("probability", core.normalized([F.col(f"_p{k}") for k in range(len(self.models))]))
-        return core.with_prediction(d.drop(*[f"_p{k}" for k in range(len(self.models))]))
+        return core.with_prediction(self.with_output(
+            df, "probability", "array<double>", lambda m, x: _softmax(m.staged_margins(x)[:, -1]), features_col))
 
     def feature_importances(self) -> list[float]:
-        """Mean over the per-class boosters of MLlib's normalised gain importance."""
-        vals = [m.featureImportances.toArray() for m in self.models]
-        return [float(sum(v[i] for v in vals) / len(vals)) for i in range(len(vals[0]))]
+        """Mean gain of each feature's splits, 0 for a feature without any."""
+        t, width = self._trees, len(self.features)
+        used = t["feature"] >= 0
+        n = np.bincount(t["feature"][used], minlength=width)
+        return (np.bincount(t["feature"][used], t["gain"][used], width) / np.maximum(1, n)).tolist()
 
     def save(self, path: str) -> None:
-        for k, m in enumerate(self.models):
-            m.write().overwrite().save(f"{path}/class_{k}")
-        core.write_meta(path, {"kind": "ovr_boosting", "classes": self.classes, "features": self.features})
+        SparkSession.getActiveSession().createDataFrame(self.nodes).write.mode("overwrite").parquet(f"{path}/trees")
+        core.write_meta(path, {"kind": "boosted_trees", "classes": self.classes, "features": self.features})
 
     @staticmethod
-    def load(path: str) -> "OneVsRestBoostingModel":
+    def load(path: str) -> BoostedTreesModel:
         meta = core.read_meta(path)
-        models = [GBTClassificationModel.load(f"{path}/class_{k}") for k in range(len(meta["classes"]))]
-        return OneVsRestBoostingModel(meta["classes"], models, meta.get("features", []))
+        return BoostedTreesModel(meta["classes"], meta["features"], _read_nodes(SparkSession.getActiveSession(), f"{path}/trees"))
+
+
+def _arrow_type(kind: str) -> pa.DataType:
+    return pa.list_(_arrow_type(kind[6:-1])) if kind.startswith("array<") else pa.float64()
+
+
+def _read_nodes(spark: SparkSession, path: str) -> pa.Table:
+    return spark.read.parquet(path).toArrow().sort_by([("round", "ascending"), ("node", "ascending")])
+
+
+def _bin_edges(rows: DataFrame, width: int, bins: int) -> np.ndarray:
+    """For each feature, ascending values between its bins, from approximate quantiles of all rows."""
+    shares = [k / bins for k in range(1, bins)]
+    found = rows.agg(*[F.percentile_approx(F.nanvl(F.col("x")[k], F.lit(None)), shares, 10_000).alias(f"q{k}")
+                       for k in range(width)]).first()
+    edges = np.full((width, bins - 1), np.inf)
+    for k, values in enumerate(found):
+        distinct = np.unique(values or [])
+        edges[k, :len(distinct)] = distinct
+    return edges
 
 
 def fit_boosting(train: DataFrame, label_col: str, classes: Sequence, params: BoostingParams,
                  id_cols: Sequence[str] = ("row_id",), weight_col: str | None = None,
-                 features_col: str = core.FEATURES_COL, features: Sequence[str] = ()) -> OneVsRestBoostingModel:
-    """Fit one booster per class on ``train`` (label column holds class indices 0..K-1)."""
-    d = train
-    use_valid = params.validation_fraction > 0
-    if use_valid:
-        d = d.withColumn("_is_valid", uniform_draw(params.seed, "validation", *id_cols) < params.validation_fraction)
-    # Each round runs several jobs over all partitions, so they hold no fewer rows than pay for a task.
-    d = d.coalesce(max(1, d.count() // ROWS_A_TASK)).cache()
-
-    def fit(k: int):
-        est = GBTClassifier(featuresCol=features_col, labelCol="_bin", maxIter=params.rounds, maxDepth=params.depth,
-                            stepSize=params.rate, subsamplingRate=params.row_sample,
-                            featureSubsetStrategy=params.col_sample, minInstancesPerNode=params.min_rows_per_leaf,
-                            maxBins=params.max_bins, validationTol=params.validation_tol, seed=params.seed + k,
-                            cacheNodeIds=True)
-        if weight_col:
-            est = est.setWeightCol(weight_col)
-        if use_valid:
-            est = est.setValidationIndicatorCol("_is_valid")
-        return est.fit(d.withColumn("_bin", (F.col(label_col) == k).cast("double")))
-
-    with ThreadPoolExecutor(max_workers=max(1, len(classes))) as pool:
-        models = list(pool.map(inheritable_thread_target(d.sparkSession)(fit), range(len(classes))))
-    d.unpersist()
-    return OneVsRestBoostingModel(list(classes), models, list(features))
-
-
-def staged_probabilities(model: OneVsRestBoostingModel, df: DataFrame, chunk: int = 50,
-                         features_col: str = core.FEATURES_COL) -> DataFrame:
-    """``df`` plus ``staged``: per boosting round r = 1..R, the class probabilities after r rounds.
-
-    Each class's margin after r rounds is the weighted sum of its first r trees
-    (a booster that stopped early keeps its last margin); the binary
-    probability is MLlib's ``1 / (1 + exp(-2 margin))`` and the classes are
-    divided by their sum, as in :meth:`OneVsRestBoostingModel.transform`.
-    Trees are applied ``chunk`` at a time and the partial sums checkpointed,
-    so the plan stays small however many rounds the boosters ran.
+                 features_col: str = core.FEATURES_COL, features: Sequence[str] = (),
+                 rows_a_task: int = ROWS_A_TASK) -> BoostedTreesModel:
+    """Fit on ``train``, whose label column holds class indices 0..K-1.
+
+    The number of tasks grows with the rows; all of them must run at once.  NaN
+    features count as larger than any number.
     """
-    sizes = [len(m.trees) for m in model.models]
-    d = df.withColumns({f"_inc{k}": F.array().cast("array<double>") for k in range(len(sizes))})
-    for k, m in enumerate(model.models):
-        trees, weights = m.trees, m.treeWeights
-        for start in range(0, len(trees), chunk):
-            cols = []
-            for t in range(start, min(start + chunk, len(trees))):
-                tree = trees[t].copy().setFeaturesCol(features_col).setPredictionCol(f"_t{t}")
-                d = tree.transform(d)
-                cols.append(F.col(f"_t{t}") * F.lit(float(weights[t])))
-            d = d.withColumn(f"_inc{k}", F.concat(F.col(f"_inc{k}"), F.array(*cols)))
-            d = d.drop(*[f"_t{t}" for t in range(start, min(start + chunk, len(trees)))]).checkpoint()
-    rounds = max(sizes)
-
-    def cumulative(k):
-        return F.aggregate(F.col(f"_inc{k}"), F.array().cast("array<double>"),
-                           lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + x)))
-
-    d = d.withColumns({f"_cum{k}": cumulative(k) for k in range(len(sizes))})
-
-    def prob_at(k, r):
-        margin = F.element_at(F.col(f"_cum{k}"), F.least(r, F.lit(sizes[k])))
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
-
-    staged = F.transform(F.sequence(F.lit(1), F.lit(rounds)),
-                         lambda r: core.normalized([prob_at(k, r) for k in range(len(sizes))]))
-    return d.withColumn("staged", staged).drop(*[f"_inc{k}" for k in range(len(sizes))],
-                                               *[f"_cum{k}" for k in range(len(sizes))])
+    spark = train.sparkSession
+    make_package_importable(spark)
+    rows = train.select(
+        vector_to_array(F.col(features_col)).alias("x"), F.col(label_col).cast("double").alias("label"),
+        (F.col(weight_col) if weight_col else F.lit(1.0)).cast("double").alias("weight"),
+        (uniform_draw(params.seed, "validation", *id_cols) < params.validation_fraction).alias("valid"),
+        uniform_draw(params.seed, "rows", *id_cols).alias("draw")).cache()
+    width, n = len(rows.first()["x"]), rows.count()
+    edges = _bin_edges(rows, width, params.bins)
+    tasks = rows.repartition(ceil(n / rows_a_task), "draw").sortWithinPartitions("draw")
+    path = f"{run_folder(spark, 'boosted_trees')}/nodes"
+    tasks.mapInArrow(_boost(edges, len(classes), params), _NODES, barrier=True).write.parquet(path)
+    rows.unpersist()
+    return BoostedTreesModel(list(classes), list(features) or [f"x{k}" for k in range(width)], _read_nodes(spark, path))
+
+
+def staged_probabilities(model: BoostedTreesModel, df: DataFrame, features_col: str = core.FEATURES_COL) -> DataFrame:
+    """``df`` plus ``staged``: the class probabilities after each boosting round."""
+    return model.with_output(df, "staged", "array<array<double>>", lambda m, x: _softmax(m.staged_margins(x)), features_col)
+
+
+def attributions(model: BoostedTreesModel, df: DataFrame, features_col: str = core.FEATURES_COL) -> DataFrame:
+    """``df`` plus ``parts``: for each class, what each feature adds to its margin, and last the base."""
+    return model.with_output(df, "parts", "array<array<double>>", BoostedTreesModel.contributions, features_col)
