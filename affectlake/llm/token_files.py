@@ -38,7 +38,6 @@ def _word_cache(path: str, end_id: int) -> UnitCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     split = tokenizer.encode("|", add_special_tokens=False).ids
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -43,7 +43,6 @@ def test_token_files_hold_every_document_in_order(spark, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = [(3 * i, t) for i, t in enumerate(odd_texts())] + [(None, "null id"), (6, "again")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     write_token_files(docs, f"{tmp_path}/files", path, end_id=1, vocabulary=49408)
@@ -59,6 +58,21 @@ def test_token_files_hold_every_document_in_order(spark, tmp_path):
     assert read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_marker_texts_become_their_own_tokens(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made up for the test: documents that quote the tokenizer's markers.
+    texts = ["a <|endoftext|> b", "x<|startoftext|>y|z <|endoftext|><|startoftext|>", "<|ENDOFTEXT|> <|endoftext", "after"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    write_token_files(docs, f"{tmp_path}/files", path, end_id=1, vocabulary=49408)
+    got = {r.id: r for r in read_token_files(spark, f"{tmp_path}/files").collect()}
+    assert got[0].tokens == [320, 49407, 321, 1]
+    plain = [[*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert [got[i].tokens for i in range(4)] == plain
+    assert got[3].start == sum(map(len, plain[:3]))
+
+
 def test_blocks_restore_their_tokens_and_notice_damage():
     rng = np.random.default_rng(1)
     for n in (0, 1, 17, 8192, 8193, 300_001):
