@@ -1,10 +1,10 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by random projection passes.
 
-Each pass hashes every vector to a string of random hyperplane signs and sorts
-all vectors by it.  Similar vectors share long prefixes, so they stand close
-together, and each one is compared with a bounded window of neighbours.  Links
-verified in any pass are united.  A group of copies of any size is only a
-stretch of the sorted order, never a bucket.
+Each pass gives every vector the signs of its projections on a few random
+directions and compares all vectors that share them.  How often a similar pair
+shares all signs depends on its angle alone, so pairs in dense regions are found
+as surely as others.  Crowded signs are compared in blocks of bounded size.
+Links verified in any pass are united.
 """
 
 from __future__ import annotations
@@ -23,16 +23,18 @@ from affectlake.plans.output import persist_result
 from affectlake.session import make_package_importable
 
 _BLOCK = 1024
+_SHARED = 256
 
 
-def passes_needed(rows: int, window: int, similarity: float, recall: float) -> int:
-    """Passes after which a pair of the given similarity has met with the chance ``recall``.
+def signs_and_passes(rows: int, similarity: float, recall: float) -> tuple[int, int]:
+    """Signs to compare, and passes after which a pair of the given similarity has met with the chance ``recall``.
 
-    Two vectors agree in a sign with the chance 1 - angle / pi, and meet in a
-    pass when they agree until fewer than ``window`` vectors share their prefix.
+    Two vectors agree in a sign with the chance 1 - angle / pi.  Of evenly spread
+    vectors about ``_SHARED`` have all signs in common.
     """
-    together = (1 - acos(similarity) / pi) ** max(1.0, log2(max(2, rows) / window) + 1)
-    return ceil(log(1 - recall) / log(1 - min(together, 0.9)))
+    signs = max(0, ceil(log2(max(1, rows) / _SHARED)))
+    together = (1 - acos(similarity) / pi) ** signs
+    return signs, 1 if together == 1 else ceil(log(1 - recall) / log(1 - together))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -59,38 +61,47 @@ def _units(size: int):
     return run
 
 
-def _projected(passes: int, size: int, seed: int):
+def _projected(passes: int, signs: int, size: int, seed: int):
+    """The signs of each vector in each pass, as a number."""
+    planes = np.random.default_rng(seed).normal(size=(passes, size, signs))
+    place = 2 ** np.arange(signs, dtype=np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(seed).normal(size=(passes, size, 63))
-        place = 2 ** np.arange(62, -1, -1, dtype=np.int64)
         for b in batches:
             if len(b):
                 x = _matrix(b.column("unit"))
                 for p in range(passes):
-                    yield batch(turn=pa.array([p] * len(b), pa.int32()), place=((x @ planes[p]) > 0) @ place,
+                    yield batch(turn=pa.array([p] * len(b), pa.int32()), signs=((x @ planes[p]) > 0) @ place,
                                 id=b.column("id"), unit=b.column("unit"))
     return run
 
 
-def _neighbours(window: int, similarity: float):
-    """Link each vector of a sorted range with those of the next ``window`` that are similar enough."""
+def _sizes(project):
+    """How many vectors have the same signs, summed for each batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, turn, x = np.zeros(0, np.int64), np.zeros(0, np.int32), None
-        for b in batches:
-            if not len(b):
-                continue
-            own = _matrix(b.column("unit"))
-            x = own if x is None else np.concatenate([x[-window:], own])
-            ids = np.append(ids[-window:], b.column("id").to_numpy())
-            turn = np.append(turn[-window:], b.column("turn").to_numpy())
-            found = []
-            for step in range(1, min(window, len(ids) - 1) + 1):
-                near = np.einsum("ij,ij->i", x[step:], x[:-step]) >= similarity
-                near = np.flatnonzero(near & (turn[step:] == turn[:-step]))
-                found.append(np.stack([ids[near], ids[near + step]]))
-            if found:
-                a, low = forest(*np.concatenate(found, axis=1))
-                yield batch(a=a, b=low)
+        for b in project(batches):
+            signs, n = np.unique(b.column("signs").to_numpy(), return_counts=True)
+            yield batch(turn=b.column("turn").slice(0, len(n)), signs=signs, n=n)
+    return run
+
+
+def _block_pairs(df: DataFrame) -> DataFrame:
+    """Deal the rows of a group to its ``blocks`` by their ids, and repeat them for each pair of blocks ``lo`` and ``hi``."""
+    return (
+        df.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("lo", F.least("block", "with")).withColumn("hi", F.greatest("block", "with")).drop("with", "blocks")
+    )
+
+
+def _find_links(similarity: float):
+    """Link all vectors of two blocks that are similar enough."""
+    def run(table: pa.Table) -> pa.Table:
+        x, ids, block = _matrix(table["unit"].combine_chunks()), table["id"].to_numpy(), table["block"].to_numpy()
+        one, other = block == table["lo"][0].as_py(), block == table["hi"][0].as_py()
+        a, b = np.nonzero(x[one] @ x[other].T >= similarity)
+        a, low = forest(ids[one][a], ids[other][b])
+        return pa.table({"a": a, "b": low})
     return run
 
 
@@ -109,8 +120,8 @@ def _count_links(similarity: float):
     return run
 
 
-def link_similar_vectors(vectors: DataFrame, similarity: float = 0.9, window: int = 32, recall: float = 0.99,
-                         seed: int = 0, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def link_similar_vectors(vectors: DataFrame, similarity: float = 0.9, recall: float = 0.99, seed: int = 0,
+                         id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Group vectors whose cosine is ``similarity`` or more.
 
     Returns one row for each input row: the id, ``n_links`` (other vectors
@@ -138,20 +149,20 @@ def link_similar_vectors(vectors: DataFrame, similarity: float = 0.9, window: in
     member = whole.select("id", "mark", "mark2").join(groups, ["mark", "mark2"]).select("id", "lead", "copies")
     single = kept(whole.join(groups, ["mark", "mark2"]).where("id = lead").dropDuplicates(["id"]).select("id", "unit", "copies"), "distinct")
 
-    passes = passes_needed(single.count(), window, similarity, recall)
-    order = in_tasks(single.select("id", "unit"), _projected(passes, size, seed), "turn int, place long, id long, unit binary") \
-        .repartitionByRange("turn", "place", "id").sortWithinPartitions("turn", "place", "id")
-    links = kept(in_tasks(order, _neighbours(window, similarity), "a long, b long"), "links")
+    signs, passes = signs_and_passes(single.count(), similarity, recall)
+    project = _projected(passes, signs, size, seed)
+    vectors = single.select("id", "unit")
+    crowded = in_tasks(vectors, _sizes(project), "turn int, signs long, n long").groupBy("turn", "signs") \
+        .agg(F.ceil(F.sum("n") / _BLOCK).alias("blocks")).where("blocks > 1")
+    meeting = in_tasks(vectors, project, "turn int, signs long, id long, unit binary") \
+        .join(crowded, ["turn", "signs"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    links = kept(_block_pairs(meeting).groupBy("turn", "signs", "lo", "hi").applyInArrow(
+        _find_links(similarity), "a long, b long"), "links")
     part = kept(connected_components(links), "groups")
 
     inside = part.unionByName(part.select(F.col("component").alias("id"), "component").distinct()).join(single, "id")
     sizes = inside.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
-    pairs = (
-        inside.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("lo", F.least("block", "with")).withColumn("hi", F.greatest("block", "with"))
-        .select("component", "lo", "hi", "block", "id", "unit", "copies")
-    )
+    pairs = _block_pairs(inside.join(sizes, "component"))
     counts = pairs.groupBy("component", "lo", "hi").applyInArrow(_count_links(similarity), "id long, n long") \
         .groupBy("id").agg(F.sum("n").alias("n")).withColumnRenamed("id", "lead")
     found = (

@@ -94,3 +94,21 @@ def test_vector_groups_equal_comparing_all_pairs(spark):
     assert all(got[i].n_links <= near[i].sum() for i in range(len(x)))
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
     assert link_similar_vectors(table.limit(0)).count() == 0
+
+
+def test_similar_pairs_in_a_dense_region_are_found(spark):
+    rng = np.random.default_rng(5)
+
+    def near(centre, cosine):
+        noise = rng.normal(size=centre.shape)
+        noise -= (noise * centre).sum(axis=1, keepdims=True) * centre
+        return cosine * centre + (1 - cosine**2) ** 0.5 * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+
+    centre = np.repeat(np.eye(1, 64), 5000, axis=0)
+    crowd = near(centre, 0.8**0.5)  # any two of them have a cosine of about 0.8
+    twins = near(crowd[:300], 0.91)
+    x = np.concatenate([crowd, twins, near(centre[:3000], 0.0)])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in link_similar_vectors(table).collect()}
+    together = sum(got[i].component_id == got[5000 + i].component_id for i in range(300))
+    assert together >= 0.97 * 300
