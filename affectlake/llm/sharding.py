@@ -1,13 +1,16 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-Every document starts in a shard of its own choosing.  In each round the groups
-of linked documents name the shard where most of them are, shards with room for
-the others first, and their other members ask to move there.  A shard admits as many as it
-has room for.  Documents without links take the places that are left.
+Documents start together with their first group, packed into shards as a whole
+wherever it fits.  In each round the groups of linked documents name the shard
+where most of them are, shards with room for the others first, and their other
+members ask to move there.  A shard admits as many as it has room for.  Rounds
+end when they bring no more documents together.  Documents without links take
+the places that are left.
 """
 
 from __future__ import annotations
 
+import json
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,42 +21,87 @@ from affectlake.llm.tables import given_id, read_table, whole_id
 from affectlake.plans.output import persist_result
 
 
-def _propagate(members: DataFrame, shards: int, capacity: int, rounds: int) -> DataFrame:
-    """Move the documents of ``members`` (id, hub) towards their hubs' shards; returns id, shard."""
+_LARGE = 16  # groups of more than this part of a shard are placed one by one
+_PATIENCE = 3
+
+
+def _which(bounds: list[int], value: Column) -> Column:
+    """How many of the ascending bounds are not above the value."""
+    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda x: x <= value))
+
+
+def _pack(groups: DataFrame, shards: int, capacity: int) -> DataFrame:
+    """Give each group (home, n) a shard; ``loose`` groups fit in none as a whole."""
+    spark = groups.sparkSession
+    free, placed = [capacity] * shards, []
+
+    def place(some: list) -> None:
+        """The largest first, each where it leaves least room."""
+        for home, n in sorted(some, key=lambda g: (-g[1], g[0])):
+            fitting = [s for s in range(shards) if free[s] >= n]
+            s = min(fitting, key=free.__getitem__) if fitting else max(range(shards), key=free.__getitem__)
+            free[s] -= n if fitting else max(0, free[s])
+            placed.append({"home": home, "shard": s, "loose": not fitting})
+
+    large = F.col("n") * _LARGE > capacity
+    place([(r.home, r.n) for r in groups.where(large).select("home", "n").collect()])  # at most _LARGE for each shard
+    small = groups.where(~large).withColumn("place", shuffled("home", seed=6))
+    count, total = small.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    # Small groups stand in a row that is cut in proportion to the room left.
+    room, ends = max(1, sum(free)), [0]
+    for s in range(shards):
+        ends.append(ends[-1] + free[s])
+    ends = [e * min(total, room) // room for e in ends]
+    row = running_total(small, [], "place", ["home"], "n", "end", count).withColumn("shard", _which(ends[1:], F.col("end") - F.col("n")))
+    row = row.withColumn("whole", F.col("end") <= F.element_at(F.array(*map(F.lit, [*ends[1:], -1])), F.col("shard") + 1))
+    row = persist_result(spark, row.select("home", "n", "shard", "whole"), "shards", "row")
+    for s, n in row.where("whole").groupBy("shard").agg(F.sum("n")).collect():  # one row for each shard
+        free[s] -= n
+    place([(r.home, r.n) for r in row.where(~F.col("whole")).collect()])  # those across a cut
+    single = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(placed)), "array<struct<home: long, shard: int, loose: boolean>>")))
+    return row.where("whole").select("home", "shard", F.lit(False).alias("loose")).unionByName(single)
+
+
+def _propagate(members: DataFrame, shards: int, capacity: int) -> DataFrame:
+    """Bring the documents of ``members`` (id, hub) together; returns id, shard, loose."""
     spark = members.sparkSession
     # A hub larger than a shard must be cut: its parts are hubs of their own.
     sizes = members.groupBy("hub").agg(F.count("*").alias("n"))
     members = persist_result(spark, members.join(sizes, "hub").select(
         "id", F.xxhash64("hub", F.pmod(shuffled("id", seed=2), F.ceil(F.col("n") / (0.9 * capacity)))).alias("hub")),
         "shards", "members")
-    labels = persist_result(spark, members.select("id").distinct().withColumn(
-        "shard", F.pmod(shuffled("id", seed=1), F.lit(shards)).cast("int")), "shards", "labels")
+    homes = persist_result(spark, members.groupBy("id").agg(F.min("hub").alias("home")), "shards", "homes")
+    packed = _pack(homes.groupBy("home").agg(F.count("*").alias("n")), shards, capacity)
+    labels = persist_result(spark, homes.join(packed, "home").select("id", "shard", "loose"), "shards", "labels")
     n = labels.count()
-    for _ in range(rounds if n else 0):
+    best, least, waited = labels, None, 0
+    while n:
+        votes = members.join(labels, "id").groupBy("hub", "shard").agg(F.count("*").alias("votes"))
+        cut = votes.groupBy("hub").agg((F.sum("votes") - F.max("votes")).alias("cut")).agg(F.sum("cut")).first()[0]
+        if least is None or cut < least:
+            best, least, waited = labels, cut, 0
+        else:
+            waited += 1
+        if not cut or waited == _PATIENCE:
+            break
         load = dict(labels.groupBy("shard").count().collect())  # one row for each shard
         room = F.element_at(F.array(*(F.lit(capacity - load.get(s, 0)) for s in range(shards))), F.col("shard") + 1)
-        votes = members.join(labels, "id").groupBy("hub", "shard").agg(F.count("*").alias("votes"))
         missing = F.sum("votes").over(Window.partitionBy("hub")) - F.col("votes")  # a row for each shard at most
-        best = F.max_by("shard", F.struct("fits", "votes", F.xxhash64("hub", "shard")))
+        fittest = F.max_by("shard", F.struct("fits", "votes", F.xxhash64("hub", "shard")))
         wanted = votes.withColumn("fits", room >= missing).where(F.col("fits") | (room > 0)).groupBy("hub").agg(
-            best.alias("shard"), F.max("votes").alias("votes"))
+            fittest.alias("shard"), F.max("votes").alias("votes"))
         asks = members.join(wanted, "hub").groupBy("id").agg(F.max_by("shard", F.struct("votes", "hub")).alias("to"))
         moving = persist_result(spark, labels.join(asks, "id").where("to != shard").select(
             "id", F.col("to").alias("shard"), F.lit(1).alias("one"), shuffled("id", seed=3).alias("place")), "shards", "moving")
         admitted = running_total(moving, ["shard"], "place", ["id"], "one", "turn", n).where(F.col("turn") <= room)
-        labels = persist_result(spark, labels.join(admitted.select("id", F.col("shard").alias("to")), "id", "left").select(
-            "id", F.coalesce("to", "shard").alias("shard")), "shards", "labels")
         if admitted.isEmpty():
             break
-    return labels
-
-
-def _which(bounds: list[int], value: Column) -> Column:
-    """How many of the ascending bounds are not above the value."""
-    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda x: x <= value))
+        labels = persist_result(spark, labels.join(admitted.select("id", F.col("shard").alias("to")), "id", "left").select(
+            "id", F.coalesce("to", "shard").alias("shard"), "loose"), "shards", "labels")
+    return best
 
 
-def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int = 6) -> DataFrame:
+def assign_shards(docs: DataFrame, links: DataFrame, shards: int) -> DataFrame:
     """Put documents into ``shards`` shards whose counts differ by one at most.
 
     ``docs`` has a unique long ``id``.  ``links`` has ``id`` and ``hub``:
@@ -65,11 +113,13 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
     total = docs.count()
     capacity = max(1, ceil(total / shards))
     several = links.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub")
-    labels = _propagate(links.join(several, "hub"), shards, total // shards or 1, rounds)
+    labels = _propagate(links.join(several, "hub"), shards, total // shards or 1)
 
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
     quota = F.element_at(F.array(*map(F.lit, quotas)), F.col("shard") + 1)
-    ranked = running_total(labels.withColumn("one", F.lit(1)).withColumn("place", shuffled("id", seed=4)),
+    # Where a shard is too full, documents of loose groups leave it first.
+    place = F.shiftright(shuffled("id", seed=4), 1) + F.when(F.col("loose"), F.lit(2**62)).otherwise(F.lit(0))
+    ranked = running_total(labels.withColumn("one", F.lit(1)).withColumn("place", place),
                            ["shard"], "place", ["id"], "one", "turn", total)
     placed = persist_result(spark, ranked.where(F.col("turn") <= quota).select(
         "id", "shard", (F.col("turn") - 1).alias("slot")), "shards", "placed")

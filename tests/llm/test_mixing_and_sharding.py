@@ -83,6 +83,29 @@ def test_equal_texts_share_even_shards(spark):
     assert sum(n * n for n in spread.values()) > 1.5 * 400**2 / 7, "more of them together than by chance"
 
 
+@pytest.mark.parametrize("frequent, small, alone", [(2000, 500, 2400), (0, 1900, 300)])
+def test_groups_stay_whole_while_there_is_room(spark, frequent, small, alone):
+    texts = ["everywhere"] * frequent + [f"alone {i}" for i in range(alone)]
+    texts += [f"group {i}" for i in range(small) for _ in range(2 + i % 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    where, count = defaultdict(set), Counter()
+    for r in shard_equal_texts(docs, shards=20).collect():
+        where[texts[r.doc_id]].add(r.shard)
+        count[r.shard] += 1
+    assert sum(count.values()) == len(texts) and max(count.values()) - min(count.values()) <= 1
+    assert sum(len(where[f"group {i}"]) > 1 for i in range(small)) == 0
+
+
+def test_documents_of_several_groups_come_together(spark):
+    ids = spark.range(1200)
+    # Chains of six documents: each is linked with the next by a group of two.
+    links = ids.selectExpr("id", "id hub").unionByName(ids.where("id % 6 > 0").selectExpr("id", "id - 1 hub"))
+    shard = {r.id: r.shard for r in assign_shards(ids, links, 10).collect()}
+    assert sorted(Counter(shard.values()).values()) == [120] * 10
+    cut = sum(shard[i] != shard[i - 1] for i in range(1200) if i % 6)
+    assert cut < 0.6 * 1000
+
+
 def test_repeated_rows_and_empty_tables_in_shards(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id long, text string")
     got = shard_equal_texts(docs, shards=5).collect()
