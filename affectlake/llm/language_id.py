@@ -4,7 +4,8 @@ Each language has a model of the letters in its words.  A run of up to four
 characters is packed into a 64-bit number, 16 bits each, and the models are
 sorted arrays of those numbers, so that a run's context and its shorter forms
 are shifts and masks.  A text gets the language whose model needs the fewest bits
-a letter.
+a letter.  Models too large for every task to hold stay a table of counts, which
+the runs of the texts are joined with.
 """
 
 from __future__ import annotations
@@ -130,26 +131,91 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_languages(docs: DataFrame, most_runs: int = 2_000_000, text_col: str = "text",
-                  lang_col: str = "lang") -> dict[str, CharacterModel]:
-    """One model for each language of ``docs``, from all its texts.
+                  lang_col: str = "lang") -> dict[str, CharacterModel] | DataFrame:
+    """What :func:`identify_languages` needs to know of each language of ``docs``, from all its texts.
 
-    The counts are summed by Spark.  Of all languages' runs the ``most_runs``
-    most frequent make the models, which bounds their size.  Rows without a
-    language or text teach nothing.
+    Up to ``most_runs`` counted runs make one model for each language.  More are
+    returned as the written table of all counts: ``lang``, ``run`` and ``n``.
+    Rows without a language or text teach nothing.
     """
     texts = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    counts = in_tasks(texts, _count_runs, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    table = counts.orderBy(F.desc("n"), "lang", "run").limit(most_runs).toPandas()
+    counts = persist_result(docs.sparkSession, in_tasks(texts, _count_runs, "lang string, run long, n long").groupBy(
+        "lang", "run").agg(F.sum("n").alias("n")), "languages", "runs")
+    if counts.count() > most_runs:
+        return counts
     models = {}
-    for lang, own in table.groupby("lang"):
+    for lang, own in counts.toPandas().groupby("lang"):
         code = own["run"].to_numpy().view(np.uint64)
         order = np.argsort(code)
         models[str(lang)] = CharacterModel.fit(code[order], own["n"].to_numpy()[order])
     return models
 
 
-def identify_languages(docs: DataFrame, models: dict[str, CharacterModel], id_col: str = "doc_id",
+def _runs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different runs of each text, how often it has them, and its letters."""
+    for b in batches:
+        for row, table in word_tables(b.column("text")):
+            which, words = _distinct_words(table)
+            code, word = _runs(words)
+            edges = np.searchsorted(word, np.arange(len(words) + 1))
+            size = np.diff(edges)[which]
+            ends = np.cumsum(size)
+            found = code[np.repeat(edges[which] - ends + size, size) + np.arange(size.sum())]
+            place = np.append(0, ends)[table.first]
+            own = [np.unique(found[i:j], return_counts=True) for i, j in zip(place, place[1:], strict=False)]
+            yield batch(id=b.column("id").slice(row, len(own)), letters=np.diff(place).astype(np.int64),
+                        runs=pa.array([r.view(np.int64) for r, _ in own], pa.list_(pa.int64())),
+                        times=pa.array([n for _, n in own], pa.list_(pa.int64())))
+
+
+def _bits_of_runs(counts: DataFrame, sought: DataFrame) -> DataFrame:
+    """The bits that each language, in order of their names, needs for each ``run`` of ``sought``.
+
+    Gives the probabilities of :class:`CharacterModel`, from the shortest runs to the longest.
+    """
+    def kept(df: DataFrame, part: str) -> DataFrame:
+        return persist_result(counts.sparkSession, df, "languages", part)
+
+    def end(k: int):
+        return F.col("run").bitwiseAND(F.lit(2 ** (16 * k) - 1 if k < _ORDER else -1))
+
+    context = F.col("run").bitwiseAND(F.lit(-_ALPHABET)).alias("context")
+    levels = [counts]
+    for k in range(_ORDER - 1, 0, -1):
+        levels.insert(0, kept(levels[0].select("lang", end(k).alias("run")).groupBy("lang", "run").agg(F.count("*").alias("n")), "level"))
+    chance = counts.select("lang").distinct().select("lang", F.lit(0).cast("long").alias("shorter"), F.lit(1 / _ALPHABET).alias("p"))
+    for k, level in enumerate(levels, 1):
+        contexts = level.groupBy("lang", context).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+        wanted = sought.select(end(k).alias("run")).distinct().select("run", context, end(k - 1).alias("shorter"))
+        known = wanted.join(chance, "shorter").join(contexts, ["lang", "context"], "left").join(level, ["lang", "run"], "left")
+        p = F.coalesce((F.col("n") - _DISCOUNT) / F.col("total"), F.lit(0.0)) \
+            + F.coalesce(_DISCOUNT * F.col("kinds") / F.col("total"), F.lit(1.0)) * F.col("p")
+        chance = kept(known.select("lang", F.col("run").alias("shorter"), p.alias("p")), "chances")
+    by_name = F.array_sort(F.collect_list(F.struct("lang", (-F.log2("p")).alias("bits"))))
+    return chance.groupBy(F.col("shorter").alias("run")).agg(by_name.getField("bits").alias("bits"))
+
+
+def _identify_by_table(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    spark = texts.sparkSession
+    names = sorted(r.lang for r in counts.select("lang").distinct().collect())  # a row for each language
+    texts = persist_result(spark, in_tasks(texts, _runs_of_texts, "id long, letters long, runs array<long>, times array<long>")
+                           .withColumn("row", F.monotonically_increasing_id()), "languages", "texts")
+    pairs = texts.select("row", F.inline(F.arrays_zip(F.col("runs").alias("run"), F.col("times").alias("times"))))
+    bits = _bits_of_runs(counts, texts.select(F.explode("runs").alias("run")).distinct())
+    sums = pairs.join(bits, "run").groupBy("row").agg(
+        *(F.sum(F.col("times") * F.col("bits")[i]).alias(f"bits{i}") for i in range(len(names))))
+    each = F.array(*(F.col(f"bits{i}") / F.col("letters") for i in range(len(names))))
+    found = texts.select("row", "id", "letters").join(sums.withColumnRenamed("row", "of"), F.col("row") == F.col("of"), "left") \
+        .select("id", "letters", F.when(F.col("letters") > 0, each).alias("each")).withColumn("bits", F.array_min("each"))
+    odds = F.aggregate("each", F.lit(0.0), lambda total, x: total + F.pow(
+        F.lit(2.0), F.least("letters", F.lit(30).cast("long")) * (F.col("bits") - x)))
+    best = F.element_at(F.array(*map(F.lit, names)), F.array_position("each", F.col("bits")).cast("int"))
+    known = F.col("letters") > 0
+    return found.select("id", F.when(known, best).otherwise(UNKNOWN).alias("lang_pred"), F.when(known, 1 / odds).otherwise(0.0).alias("score"), "bits")
+
+
+def identify_languages(docs: DataFrame, models: dict[str, CharacterModel] | DataFrame, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """The language of each text.
 
@@ -159,6 +225,10 @@ def identify_languages(docs: DataFrame, models: dict[str, CharacterModel], id_co
     "und" with score 0.  Equal bits go to the first language by name.  Null and
     repeated ids are kept as they are; other columns are ignored.
     """
+    texts = docs.select(whole_id(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    given = [given_id("id").alias(id_col), "lang_pred", "score", "bits"]
+    if isinstance(models, DataFrame):
+        return _identify_by_table(texts, models).select(*given)
     names = sorted(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,9 +255,7 @@ def identify_languages(docs: DataFrame, models: dict[str, CharacterModel], id_co
                             lang_pred=pa.array([names[i] if ok else UNKNOWN for i, ok in zip(best, known, strict=True)], pa.string()),
                             score=np.where(known, 1 / odds.sum(axis=1), 0.0), bits=pa.array(least, mask=~known))
 
-    texts = docs.select(whole_id(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return in_tasks(texts, run, "id long, lang_pred string, score double, bits double").select(
-        given_id("id").alias(id_col), "lang_pred", "score", "bits")
+    return in_tasks(texts, run, "id long, lang_pred string, score double, bits double").select(*given)
 
 
 def with_rejection(found: DataFrame, share: float = 0.999) -> DataFrame:

@@ -72,6 +72,23 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, fit_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_models_of_any_size_know_all_runs(spark):
+    rng = random.Random(3)
+    # Made-up languages; the last one is rare.
+    letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "klmnopéж"}
+    rows = [(i, " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(20)), lang)
+            for i, lang in enumerate(["aa", "bb"] * 40 + ["cc"] * 3)]
+    rows += [(None, "abc", None), (None, "abc", None), (900, None, None), (901, "12 Жщ", None), (902, "", "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    held, joined = (sorted(identify_languages(docs, fit_languages(docs, most_runs=n)).collect(), key=lambda r: r.doc_id or -1)
+                    for n in (2_000_000, 100))
+    assert len(held) == len(joined) == len(rows)
+    for a, b in zip(held, joined, strict=True):
+        assert (a.doc_id, a.lang_pred) == (b.doc_id, b.lang_pred)
+        assert (b.score, b.bits or 0) == pytest.approx((a.score, a.bits or 0))
+    assert sum(r.lang_pred == "cc" for r in joined) >= 3
+
+
 def test_vector_groups_equal_comparing_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(250, 32))
