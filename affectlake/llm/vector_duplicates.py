@@ -14,6 +14,7 @@ from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ def _units(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             column = b.column("vector")
-            length = np.array(pa.compute.fill_null(pa.compute.list_value_length(column), 0), dtype=np.int64)
+            length = np.array(pc.fill_null(pc.list_value_length(column), 0), dtype=np.int64)
             flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
             x = np.zeros((len(b), size))
             row = np.repeat(np.arange(len(b)), length)
