@@ -9,15 +9,24 @@ inside one occur only as part of longer phrases.
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from affectlake.llm.tables import read_table
+from affectlake.llm.tables import batch, in_tasks, read_table
+from affectlake.llm.words import mix64, text_slices, word_table
 from affectlake.plans.output import persist_result
 
-_PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
+#: Lower-cases A to Z and turns the signs that end a piece into line ends.
+_SIMPLE = np.arange(256, dtype=np.uint8)
+_SIMPLE[65:91] += 32
+_SIMPLE[list(b".,;:!?")] = 10
+_SLICE = 4_000_000
+_BUSY = 1000
 _SALTS = 16
 _KEYS = ("lang", "phrase")
 
@@ -26,27 +35,87 @@ def _words(phrase: str, first: int, count: int) -> Column:
     return F.array_join(F.slice(F.split(phrase, " "), first, count), " ")
 
 
+def _numbered(column: pa.Array, langs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
+    """The words of a slice of texts, as numbers of its distinct ones.
+
+    Yields the number of each word, the piece it lies in, and for each number
+    the row of a text that has it, its hash and its spelling.
+    """
+    for row, data, offsets in text_slices(column, _SLICE):
+        table = word_table(_SIMPLE[data], offsets)
+        if len(table.start):
+            text = table.text_of_word()
+            ends = np.cumsum((table.data >= 10) & (table.data <= 13))
+            piece = ends[table.start] + text
+            codes = table.hashes()
+            _, first, number = np.unique(mix64(codes ^ langs[row + text]), return_index=True, return_inverse=True)
+            raw = table.data.tobytes()
+            spelled = [raw[a:b] for a, b in zip(table.start[first].tolist(), table.end[first].tolist(), strict=True)]
+            yield number, piece, row + text[first], codes[first], pa.array(spelled, pa.binary()).cast(pa.string())
+
+
+def _lang_hashes(column: pa.Array) -> np.ndarray:
+    coded = column.dictionary_encode()
+    return mix64(coded.indices.to_numpy().astype(np.uint64) + np.uint64(1))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        for number, _, row, _, spelled in _numbered(b.column("text"), _lang_hashes(b.column("lang"))):
+            yield batch(lang=b.column("lang").take(pa.array(row)), word=spelled, n=np.bincount(number))
+
+
+def _count_runs(busy: list[str]):
+    """Count runs of three words, and of two at the end of a piece (``third`` is empty there).
+
+    Runs that open with two ``busy`` words are dealt over several tasks by ``salt``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for number, piece, row, codes, spelled in _numbered(b.column("text"), _lang_hashes(b.column("lang"))):
+                size = len(row) + 1
+                follows = np.append(piece[1:] == piece[:-1], [False, False])
+                at = np.flatnonzero(follows)
+                third = np.append(number, size - 1)[np.where(follows[at + 1], at + 2, len(number))]
+                pairs, pair = np.unique(number[at] * size + number[at + 1], return_inverse=True)
+                runs, n = np.unique(pair * size + third, return_counts=True)
+                (one, two), three = np.divmod(pairs[runs // size], size), runs % size
+                often = pc.is_in(spelled, pa.array(busy, pa.string())).to_numpy(zero_copy_only=False)
+                salt = np.append(codes % np.uint64(_SALTS), np.uint64(0)).astype(np.int32) + 1
+                known = pa.concat_arrays([spelled, pa.array([""])])
+                yield batch(lang=b.column("lang").take(pa.array(row[one])),
+                            pair=pc.binary_join_element_wise(known.take(pa.array(one)), known.take(pa.array(two)), " "),
+                            third=known.take(pa.array(three)), n=n,
+                            salt=np.where(often[one] & often[two], salt[three], np.int32(0)))
+    return run
+
+
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """How often each phrase of up to three words occurs in each language, from ``least`` on.
 
-    Every word of a piece opens one run of three words, or what is left of the
-    piece.  Full runs are the edges; the shorter ones are the corrections at the
-    end of pieces.  The empty phrase counts all words and is always there.
+    Full runs of three words are the edges; runs of two are the corrections at
+    the end of pieces.  Both lie in the task of the pair they open with, so one
+    shuffle gives the edges and all that flows through a pair.  A pair with a
+    word outside the ``_BUSY`` most frequent ones has less than that share of
+    all runs; the others are dealt over several tasks and summed again.  The
+    phrase of no words counts all words of the language.
     """
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    pieces = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
-                         F.explode(F.split(lower, _PIECE_ENDS)).alias("piece"))
-    words = pieces.select("lang", F.filter(F.split("piece", r"[ \t]+"), lambda w: w != "").alias("words"))
-    runs = words.where(F.size("words") > 0).select("lang", F.explode(F.transform(
-        "words", lambda w, i: F.concat_ws(" ", w, F.get("words", i + 1), F.get("words", i + 2)))).alias("run"))
-    edges = runs.groupBy("lang", "run").agg(F.count("*").alias("n"))
-    length = F.size(F.split("run", " "))
-    flows = edges.select("lang", "n", F.explode(F.array_compact(F.array(
-        F.when((length == 3) & (F.col("n") >= least), F.col("run")),
-        F.when(length >= 2, F.substring_index("run", " ", 2)),
-        F.substring_index("run", " ", 1), F.lit("")))).alias("phrase"))
-    return flows.groupBy(*_KEYS).agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "")) \
-        .select(*_KEYS, F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("size"), "n")
+    spark = docs.sparkSession
+    given = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
+    words = in_tasks(given, _count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    words = persist_result(spark, words, "collocations", "words")
+    busy = [r.word for r in words.orderBy(F.desc("n")).limit(_BUSY).collect()]
+    runs = in_tasks(given, _count_runs(busy), "lang string, pair string, third string, n long, salt int") \
+        .repartition("lang", "pair", "salt")
+    both = runs.select("lang", "pair", "salt", "n", F.explode(F.array("third", F.lit(None))).alias("third"))
+    flows = both.groupBy("lang", "pair", "salt", "third").agg(F.sum("n").alias("n")) \
+        .where("third is null or third != ''").where((F.col("n") >= least) | (F.col("third").isNull() & (F.col("salt") > 0)))
+    found = flows.select("lang", F.concat_ws(" ", "pair", "third").alias("phrase"),
+                         F.when(F.col("third").isNull(), 2).otherwise(3).alias("size"), "n") \
+        .unionByName(words.where(F.col("n") >= least).select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n"))
+    counts = found.groupBy(*_KEYS, "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return counts.unionByName(words.groupBy("lang").agg(F.sum("n").alias("n")).select(
+        "lang", F.lit("").alias("phrase"), F.lit(0).alias("size"), "n"))
 
 
 def compact_paths(counts: DataFrame) -> DataFrame:
