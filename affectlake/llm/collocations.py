@@ -25,7 +25,7 @@ from affectlake.plans.output import persist_result
 _SIMPLE = np.arange(256, dtype=np.uint8)
 _SIMPLE[65:91] += 32
 _SIMPLE[list(b".,;:!?")] = 10
-_SLICE = 4_000_000
+_SLICE = 2_000_000
 _BUSY = 1000
 _SALTS = 16
 _KEYS = ("lang", "phrase")
@@ -66,7 +66,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_runs(busy: list[str]):
-    """Count runs of three words, and of two at the end of a piece (``third`` is empty there).
+    """Count runs of three words, and of two at the end of a piece.
 
     Runs that open with two ``busy`` words are dealt over several tasks by ``salt``.
     """
@@ -82,10 +82,9 @@ def _count_runs(busy: list[str]):
                 (one, two), three = np.divmod(pairs[runs // size], size), runs % size
                 often = pc.is_in(spelled, pa.array(busy, pa.string())).to_numpy(zero_copy_only=False)
                 salt = np.append(codes % np.uint64(_SALTS), np.uint64(0)).astype(np.int32) + 1
-                known = pa.concat_arrays([spelled, pa.array([""])])
-                yield batch(lang=b.column("lang").take(pa.array(row[one])),
-                            pair=pc.binary_join_element_wise(known.take(pa.array(one)), known.take(pa.array(two)), " "),
-                            third=known.take(pa.array(three)), n=n,
+                known = pa.concat_arrays([spelled, pa.array([None], pa.string())])
+                phrase = pc.binary_join_element_wise(*(known.take(pa.array(k)) for k in (one, two, three)), " ", null_handling="skip")
+                yield batch(lang=b.column("lang").take(pa.array(row[one])), run=phrase, n=n,
                             salt=np.where(often[one] & often[two], salt[three], np.int32(0)))
     return run
 
@@ -105,13 +104,13 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     words = in_tasks(given, _count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     words = persist_result(spark, words, "collocations", "words")
     busy = [r.word for r in words.orderBy(F.desc("n")).limit(_BUSY).collect()]
-    runs = in_tasks(given, _count_runs(busy), "lang string, pair string, third string, n long, salt int") \
-        .repartition("lang", "pair", "salt")
-    both = runs.select("lang", "pair", "salt", "n", F.explode(F.array("third", F.lit(None))).alias("third"))
-    flows = both.groupBy("lang", "pair", "salt", "third").agg(F.sum("n").alias("n")) \
-        .where("third is null or third != ''").where((F.col("n") >= least) | (F.col("third").isNull() & (F.col("salt") > 0)))
-    found = flows.select("lang", F.concat_ws(" ", "pair", "third").alias("phrase"),
-                         F.when(F.col("third").isNull(), 2).otherwise(3).alias("size"), "n") \
+    pair = F.substring_index("run", " ", 2)
+    edges = in_tasks(given, _count_runs(busy), "lang string, run string, n long, salt int").repartition("lang", pair, "salt") \
+        .withColumn("pair", pair).groupBy("lang", "pair", "salt", "run").agg(F.sum("n").alias("n"))
+    often = (F.size(F.split("run", " ")) == 3) & (F.col("n") >= least)
+    flows = edges.select("lang", "pair", "salt", "n", F.explode(F.array_compact(F.array("pair", F.when(often, F.col("run"))))).alias("phrase")) \
+        .groupBy("lang", "pair", "salt", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("salt") > 0))
+    found = flows.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "n") \
         .unionByName(words.where(F.col("n") >= least).select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n"))
     counts = found.groupBy(*_KEYS, "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return counts.unionByName(words.groupBy("lang").agg(F.sum("n").alias("n")).select(
