@@ -28,8 +28,9 @@ from affectlake.operators.sampling import uniform_draw
 from affectlake.session import make_package_importable, run_folder
 
 ROWS_A_TASK = 200_000
-_NODES = "round int, node int, feature int, threshold double, below int, value double, gain double"
+_NODES = "round int, node int, feature int, threshold double, below int, value double, gain double, rows double"
 _SCORED_AT_ONCE = 512
+_CELLS = 2_000_000
 
 
 @dataclass
@@ -97,11 +98,11 @@ def _best_splits(sums: np.ndarray, total: np.ndarray, params: BoostingParams) ->
     return gain[each, feature, cut], feature, cut, below[:, each, feature, cut]
 
 
-def _grow(bins: np.ndarray, slopes: np.ndarray, params: BoostingParams) -> tuple[np.ndarray, np.ndarray]:
+def _grow(bins: np.ndarray, slopes: np.ndarray, counted: np.ndarray, params: BoostingParams) -> tuple[np.ndarray, np.ndarray]:
     """One tree for each class from its rows' gradients and curvatures (2 x classes x rows).
 
-    Returns the nodes (feature, cut, first child, value, gain; a class's root
-    has its number) and the value that each class adds to each row.
+    Returns the nodes (feature, cut, first child, value, gain, ``counted`` rows;
+    a class's root has its number) and the value that each class adds to each row.
     """
     _, classes, rows = slopes.shape
     width = bins.shape[1]
@@ -109,11 +110,12 @@ def _grow(bins: np.ndarray, slopes: np.ndarray, params: BoostingParams) -> tuple
     entry = np.arange(classes * rows)
     place = np.repeat(np.arange(classes), rows)
     total = _over_all_tasks(slopes.reshape(2, classes, rows).sum(axis=2))
-    added, levels, known = np.zeros(classes * rows), [], 0
+    added, levels, counts, known = np.zeros(classes * rows), [], [], 0
     for depth in range(params.depth + 1):
         nodes = total.shape[1]
         value = -params.rate * _pull(total[0], params) / np.maximum(total[1] + params.l2, 1e-9)
         known += nodes
+        counts.append(np.bincount(place, counted[entry % rows], nodes))
         gain, feature, cut = np.zeros(nodes), np.zeros(nodes, np.int64), np.zeros(nodes, np.int64)
         if depth < params.depth:
             cell = ((place[:, None] * width + np.arange(width)) * params.bins + bins[entry % rows]).ravel()
@@ -131,7 +133,8 @@ def _grow(bins: np.ndarray, slopes: np.ndarray, params: BoostingParams) -> tuple
         entry, place = entry[stay], place[stay]
         place = child[place] + (bins[entry % rows, feature[place]] > cut[place])
         total = np.stack([below[:, split], total[:, split] - below[:, split]], axis=2).reshape(2, -1)
-    return np.concatenate(levels, axis=1), added.reshape(classes, rows)
+    nodes = np.vstack([np.concatenate(levels, axis=1), _over_all_tasks(np.concatenate(counts))])
+    return nodes, added.reshape(classes, rows)
 
 
 def _boost(edges: np.ndarray, classes: int, params: BoostingParams):
@@ -156,7 +159,7 @@ def _boost(edges: np.ndarray, classes: int, params: BoostingParams):
             taken = (draw + chance.random()) * (2 * r + 1) * 7919 % 1 < params.row_sample  # a new order of the rows' draws
             p = _softmax(margins.T).T
             slopes = np.stack([p - truth, np.maximum(2 * p * (1 - p), 1e-16)]) * (weight * taken * ~valid)
-            nodes, added = _grow(bins[:, columns], slopes, params)
+            nodes, added = _grow(bins[:, columns], slopes, (taken & ~valid).astype(float), params)
             margins += added
             feature = np.where(nodes[0] < 0, -1, columns[nodes[0].astype(int)])
             nodes[1] = np.where(feature < 0, 0, edges[feature, np.minimum(nodes[1].astype(int), edges.shape[1] - 1)])
@@ -169,7 +172,7 @@ def _boost(edges: np.ndarray, classes: int, params: BoostingParams):
                 n = nodes.shape[1]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(n, r, np.int32)), pa.array(np.arange(n, dtype=np.int32)), pa.array(nodes[0].astype(np.int32)),
-                     pa.array(nodes[1]), pa.array(nodes[2].astype(np.int32)), pa.array(nodes[3]), pa.array(nodes[4])],
+                     pa.array(nodes[1]), pa.array(nodes[2].astype(np.int32)), pa.array(nodes[3]), pa.array(nodes[4]), pa.array(nodes[5])],
                     [f.split()[0] for f in _NODES.split(", ")])
     return run
 
@@ -212,19 +215,76 @@ class BoostedTreesModel:
             pass
         return np.cumsum(self._trees["value"][leaf].reshape(len(x), self.rounds, -1), axis=1)
 
-    def contributions(self, x: np.ndarray) -> np.ndarray:
-        """Rows x classes x (features and a base): parts that add up to the margins.
+    @cached_property
+    def _leaves(self) -> list[dict[str, np.ndarray]]:
+        """All leaves, by the number of different features on the way to them.
 
-        Each step down a tree changes the expected value; the change is credited
-        to the feature that the step asks for.  The roots make the base.
+        For each such feature: the share of training rows that its splits send
+        on towards the leaf, and the limits between which a row takes that way.
         """
-        t, classes, width = self._trees, len(self.classes), x.shape[1] + 1
-        owner = np.arange(len(x))[:, None] * classes + np.tile(np.arange(classes), self.rounds)
-        size = len(x) * classes * width
-        parts = np.bincount((owner * width + width - 1).ravel(), np.tile(t["value"][t["roots"]], len(x)), size)
-        for at, to in self._paths(x):
-            moved = at != to
-            parts += np.bincount(owner[moved] * width + t["feature"][at[moved]], (t["value"][to] - t["value"][at])[moved], size)
+        t = self._trees
+        inner = np.flatnonzero(t["feature"] >= 0)
+        parent = np.full(len(t["feature"]), -1)
+        parent[t["below"][inner]] = parent[t["below"][inner] + 1] = inner
+        leaf = np.flatnonzero(t["feature"] < 0)
+        at, owner, steps = leaf.copy(), np.arange(len(leaf)), []
+        root = leaf.copy()
+        while len(at):
+            up = parent[at]
+            root[owner[up < 0]] = at[up < 0]
+            at, owner, up = at[up >= 0], owner[up >= 0], up[up >= 0]
+            steps.append((owner, t["feature"][up], t["threshold"][up], at == t["below"][up], t["rows"][at] / t["rows"][up]))
+            at = up
+        owner, feature, threshold, under, share = (np.concatenate(c) for c in zip(*steps, strict=True))
+        key, part = np.unique(owner * len(self.features) + feature, return_inverse=True)
+        high, low, shares = np.full(len(key), np.nan), np.full(len(key), -np.inf), np.ones(len(key))
+        np.fmin.at(high, part[under], threshold[under])
+        np.maximum.at(low, part[~under], threshold[~under])
+        np.multiply.at(shares, part, share)
+        owner, feature = np.divmod(key, len(self.features))
+        several = np.bincount(owner, minlength=len(leaf))
+        out = []
+        for many in np.unique(several):
+            of = several[owner] == many
+            some = {n: v[of].reshape(-1, many) for n, v in {"feature": feature, "high": high, "low": low, "share": shares}.items()}
+            some["value"] = t["value"][leaf[several == many]]
+            some["class"] = np.searchsorted(t["roots"], root[several == many]) % len(self.classes)
+            out.append(some)
+        return out
+
+    def contributions(self, x: np.ndarray) -> np.ndarray:
+        """Rows x classes x (features and a base): Shapley values that add up to the margins.
+
+        A feature's value is the change in the expected margin when the feature
+        becomes known, averaged over all orders.  Splits on unknown features
+        average both branches by their training rows.  For one leaf that average
+        is the integral over t from 0 to 1 of a product with one factor for each
+        other feature on its path: t if the row takes the path, plus the share of
+        training rows times 1 - t.  Gauss-Legendre points give it exactly.
+        """
+        classes, width = len(self.classes), x.shape[1] + 1
+        parts = np.zeros((len(x), classes * width))
+        for group in self._leaves:
+            many = group["feature"].shape[1]
+            base = group["value"] * group["share"].prod(axis=1)
+            parts += np.bincount(group["class"] * width + width - 1, base, classes * width)
+            if not many:
+                continue
+            points, weights = np.polynomial.legendre.leggauss(many // 2 + 1)
+            size = max(1, _CELLS // (len(x) * many))
+            for k in range(0, len(base), size):
+                feature, high, low, share = (group[n][k:k + size] for n in ("feature", "high", "low", "share"))
+                own = x[:, feature]
+                takes = ((own < high) | np.isnan(high)) & ~(own < low)
+                mean = np.zeros(takes.shape)
+                for t, weight in zip((points + 1) / 2, weights / 2, strict=True):
+                    factor = share * (1 - t) + takes * t
+                    mean += weight * factor.prod(axis=2, keepdims=True) / factor
+                mean *= (takes - share) * group["value"][k:k + size, None]
+                place = (group["class"][k:k + size, None] * width + feature).ravel()
+                order = np.argsort(place, kind="stable")
+                starts = np.flatnonzero(np.diff(place[order], prepend=-1))
+                parts[:, place[order][starts]] += np.add.reduceat(mean.reshape(len(x), -1)[:, order], starts, axis=1)
         return parts.reshape(len(x), classes, width)
 
     def with_output(self, df: DataFrame, name: str, kind: str, compute, features_col: str = core.FEATURES_COL) -> DataFrame:
@@ -316,6 +376,11 @@ def staged_probabilities(model: BoostedTreesModel, df: DataFrame, features_col:
     return model.with_output(df, "staged", "array<array<double>>", lambda m, x: _softmax(m.staged_margins(x)), features_col)
 
 
+def margins(model: BoostedTreesModel, df: DataFrame, features_col: str = core.FEATURES_COL) -> DataFrame:
+    """``df`` plus ``margins``: each class's score before it becomes a probability."""
+    return model.with_output(df, "margins", "array<double>", lambda m, x: m.staged_margins(x)[:, -1], features_col)
+
+
 def attributions(model: BoostedTreesModel, df: DataFrame, features_col: str = core.FEATURES_COL) -> DataFrame:
-    """``df`` plus ``parts``: for each class, what each feature adds to its margin, and last the base."""
+    """``df`` plus ``parts``: for each class, each feature's Shapley value in its margin, and last the base."""
     return model.with_output(df, "parts", "array<array<double>>", BoostedTreesModel.contributions, features_col)

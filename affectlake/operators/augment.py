@@ -15,7 +15,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from affectlake.operators import sampling, trials
+from affectlake.operators import neighbours, sampling, trials
 from affectlake.session import ensure_checkpoint_dir
 from affectlake.sources.tables import GAZE_FEATURES
 
@@ -88,7 +88,8 @@ def spread_copies(rows: DataFrame, label: str, counts: dict, first_id: int) -> D
         sizes.append((c, counts[c], most - counts[c], offset))
         offset += most - counts[c]
     # One row per class.
-    table = rows.sparkSession.createDataFrame(sizes, f"{label} string, _n long, _need long, _offset long")
+    kind = rows.schema[label].dataType.simpleString()
+    table = rows.sparkSession.createDataFrame(sizes, f"{label} {kind}, _n long, _need long, _offset long")
     times = F.expr("_need div _n") + F.when(F.col("_rank") <= F.col("_need") % F.col("_n"), 1).otherwise(0)
     return (rows.join(F.broadcast(table), label).withColumn("_times", times).where("_times > 0")
             .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
@@ -96,6 +97,28 @@ def spread_copies(rows: DataFrame, label: str, counts: dict, first_id: int) -> D
             .drop("_n", "_need", "_offset", "_times", "_turn"))
 
 
+def balance_classes(ranked: DataFrame, label: str, features: Sequence[str], k: int = 5, seed: int = 42) -> DataFrame:
+    """Add rows between near rows of a class until all classes are as large as the largest.
+
+    ``ranked`` holds finite features and ``_rank``, a row's random place in its
+    class, and must be a stored table.  A new row lies at a random place between
+    its base and one of the base's ``k`` nearest rows, by all features in their
+    own units; the only row of a class is repeated.  New rows get new row ids.
+    """
+    counts = {r[0]: r[1] for r in ranked.groupBy(label).count().collect()}
+    most = max(counts.values(), default=0)
+    small = ranked.where(F.col(label).isin([c for c, n in counts.items() if n < most]))
+    new = spread_copies(ranked, label, counts, ranked.agg(F.max("row_id")).first()[0] or 0)
+    near = neighbours.nearest_places(small, label, features, k).select(label, "_rank", "near")
+    pick = F.floor(sampling.uniform_draw(seed, "neighbour", "row_id") * F.size("near")).cast("int")
+    other = small.select(label, F.col("_rank").alias("_to"), *[F.col(c).alias(f"_{i}") for i, c in enumerate(features)])
+    new = new.join(near, [label, "_rank"], "left").withColumn("_to", F.coalesce(F.get("near", pick), "_rank")) \
+        .join(other, [label, "_to"]).withColumn("_u", sampling.uniform_draw(seed, "step", "row_id"))
+    new = new.withColumns({c: F.col(c) + F.col("_u") * (F.col(f"_{i}") - F.col(c)) for i, c in enumerate(features)})
+    return ranked.withColumn("is_synthetic", F.lit(False)).unionByName(
+        new.select(*ranked.columns, F.lit(True).alias("is_synthetic"))).drop("_rank")
+
+
 def balance_and_jitter(ranked: DataFrame, stats: dict, label: str = "Emotion", noise: float = 0.02,
                        seed: int = 42, features: Sequence[str] = GAZE_FEATURES) -> DataFrame:
     """Add rows until all classes are as large as the largest, then add normal noise to every feature.

@@ -6,7 +6,7 @@ from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affectlake.operators import eeg, sampling
+from affectlake.operators import augment, eeg, sampling
 from affectlake.plans.output import persist_result, write_table
 from affectlake.session import run_folder
 from affectlake.sources import read_table
@@ -23,6 +23,19 @@ def eeg_labelled_epochs(spark: SparkSession, folder: str) -> DataFrame:
     return eeg.labelled_epochs(*_tables(spark, folder))
 
 
+def eeg_balanced_epochs(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows with equally many epochs of each emotion, the missing ones made between near epochs.
+
+    Use it for training rows only: new rows resemble the ones they lie between,
+    so a hold-out must be drawn before.
+    """
+    epochs = eeg_labelled_epochs(spark, folder)
+    drawn = epochs.withColumn("_u", sampling.uniform_draw(SEED, "balance", "row_id", "Emotion"))
+    ranked = persist_result(spark, sampling.rank_within(drawn, "Emotion", "_u").drop("_u"), "eeg_balanced_epochs", "ranked")
+    features = [c for c in epochs.columns if c not in ("row_id", "Emotion")]
+    return persist_result(spark, augment.balance_classes(ranked, "Emotion", features, seed=SEED), "eeg_balanced_epochs")
+
+
 def eeg_subject_dream_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Subject code and dream number parsed from every epoch identifier."""
     e = eeg.with_keys(read_table(spark, folder, "eeg_epochs"))

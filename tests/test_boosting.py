@@ -57,6 +57,32 @@ def test_boosting_learns_and_parts_add_up_to_margins(points):
     assert min(a, b) > 10 * c
 
 
+def _expected(nodes, at, x, known):
+    """A tree's expected value when only some features of a row are known."""
+    node = nodes[at]
+    if node["feature"] < 0:
+        return node["value"]
+    left, right = (node["below"] + k for k in (0, 1))
+    if node["feature"] in known:
+        return _expected(nodes, left if x[node["feature"]] < node["threshold"] else right, x, known)
+    n = [nodes[k]["rows"] for k in (left, right)]
+    assert sum(n) == node["rows"]
+    return sum(w * _expected(nodes, k, x, known) for w, k in zip(n, (left, right))) / sum(n)
+
+
+def test_attributions_equal_all_orders_of_features(points):
+    model = boosting.fit_boosting(points, "label", [0, 1, 2], boosting.BoostingParams(rounds=3, depth=5, row_sample=0.8, min_child_weight=0.1))
+    trees = [[n for n in model.nodes.to_pylist() if n["round"] == r] for r in range(3)]
+    for row in boosting.attributions(model, points.limit(30).unionByName(points.where("isnan(c)"))).collect():
+        x = list(row.features)
+        for c in range(3):
+            def value(known):
+                return sum(_expected(t, c, x, known) for t in trees)
+            want = [np.mean([value(o[:o.index(f) + 1]) - value(o[:o.index(f)]) for o in itertools.permutations(range(3))])
+                    for f in range(3)]
+            assert np.allclose(row.parts[c], [*want, value(())], atol=1e-12)
+
+
 @pytest.mark.parametrize("family", ["boosting", "categorical_boosting", "soft_vote", "mlp", "svm"])
 def test_a_loaded_bundle_scores_like_the_fitted_one(spark, sf001, family, tmp_path, monkeypatch):
     small = boosting.BoostingParams(rounds=3, depth=2)
