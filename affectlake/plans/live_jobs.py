@@ -171,9 +171,8 @@ def live_stream_lateness(spark: SparkSession, folder: str) -> DataFrame:
 def live_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """Most recent logged snapshot of every session, kept current by a streaming query.
 
-    The log is read as a stream; a complete-mode aggregation keeps one row per
-    session in state and each micro-batch overwrites the state table, so a
-    restart from the checkpoint rewrites the same table.
+    The log is read as a stream; each micro-batch rewrites the buckets of the
+    sessions it brings news of and publishes them as a new version.
     """
     from affectlake.streaming.latest import run_latest_state
     return run_latest_state(spark, folder)

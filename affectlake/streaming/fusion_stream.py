@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affectlake.operators import fusion
+from affectlake.streaming.common import state_on_disk
 
 
 def fused_stream(readings: DataFrame) -> DataFrame:
     """Fusable readings, each ``reading_id`` once across micro-batches, fused.
 
-    De-duplication keeps the seen ids in the state store; repeats of a reading
-    are identical rows, so the first one wins wherever it arrives.
+    A repeat counts as one however late it comes, so the seen ids are kept for
+    good: on disk, see :func:`start_fusion_queries`.  Repeats of a reading are
+    identical rows, so the first one wins wherever it arrives.
     """
     ok = fusion.known_zone(F.col("eeg_zone")) & F.col("eeg_conf").isNotNull() & F.col("eye_conf").isNotNull()
     d = readings.filter(ok).dropDuplicates(["reading_id"])
@@ -37,5 +39,6 @@ def start_fusion_queries(readings: DataFrame, fused_path: str, quarantine_path:
         w = (df.writeStream.format("parquet").outputMode("append").option("path", path)
              .option("checkpointLocation", f"{checkpoint_root}/{name}"))
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-        queries.append(w.start())
+        with state_on_disk(readings.sparkSession):
+            queries.append(w.start())
     return queries

@@ -1,13 +1,17 @@
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from affectlake.operators import snapshots
 from affectlake.plans import fusion_jobs, stream_jobs
 from affectlake.sources import read_table
-from affectlake.streaming import live_features
+from affectlake.streaming import latest, live_features
 from tests.compare import assert_same
 
 
@@ -95,3 +99,71 @@ def test_stream_fusion_equals_batch(spark, odd):
     _restore(hidden, files[2:])
     got = stream_jobs.run_fusion_stream(spark, folder, base, max_files=1)
     assert_same(got, fusion_jobs.fused_table(spark, odd).toPandas())
+
+
+def _snapshots(spark, *rows):
+    return spark.createDataFrame([(s, f, datetime(2026, 3, 2, 9, f), "sad", c) for s, f, c in rows],
+                                 "session_id long, frame long, timestamp timestamp, emotion string, confidence double") \
+        .withColumn("probs", F.expr("map('sad', confidence / 100)"))
+
+
+def test_latest_state_rewrites_only_changed_buckets(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
+
+    def state():
+        return {r.session_id: r.frame for r in latest.read_latest_state(spark, path).collect()}
+
+    assert state() == {}
+    latest.update_latest_state(_snapshots(spark, *[(s, 1, 50.0) for s in range(40)]), path)
+    before = latest._newest(spark, path)[1]
+    changed = latest.update_latest_state(_snapshots(spark, (7, 5, 60.0), (7, 3, 99.0)), path)
+    after = latest._newest(spark, path)[1]
+    assert len(changed) == 1 and {b for b in after if after[b] != before[b]} == set(changed)
+    assert state() == {s: 5 if s == 7 else 1 for s in range(40)}
+    latest.update_latest_state(_snapshots(spark, (7, 5, 60.0), (7, 3, 99.0)), path)  # the same news once more
+    assert state()[7] == 5
+    # A writer that dies before it has published leaves the version before.
+    os.makedirs(f"{path}/versions/{99:012d}")
+    assert state()[7] == 5
+    latest.update_latest_state(_snapshots(spark, (7, 9, 60.0)), path)
+    assert state() == {s: 9 if s == 7 else 1 for s in range(40)}
+
+
+def test_latest_state_equals_batch_across_files(spark, sf001):
+    folder, _ = _landing_copy(sf001, "snapshot_log", 3)
+    log = read_table(spark, sf001, "snapshot_log")
+    assert_same(latest.run_latest_state(spark, folder), snapshots.latest_snapshot(log).toPandas())
+
+
+class _State:
+    """Stands in for the state that Spark hands to a stateful function."""
+
+    def __init__(self):
+        self.value, self.timeout, self.hasTimedOut, self.watermark = None, None, False, 0
+
+    exists = property(lambda self: self.value is not None)
+    get = property(lambda self: self.value)
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def setTimeoutTimestamp(self, at):
+        self.timeout = at
+
+
+def test_silent_sessions_leave_no_state():
+    state = _State()
+    sample = {"sample_id": [1, 3], "t_us": [0, 20], "x": [.5, .5], "y": [.5, .5], "pupil": [3., 3.], "valid": [True, True], "recv_ms": [10, 30]}
+    list(live_features.advance_session((1,), iter([pd.DataFrame(sample)]), state))
+    assert state.exists and state.timeout == 31  # waits for sample 2
+    state.hasTimedOut, state.watermark = True, 40
+    list(live_features.advance_session((1,), iter([]), state))
+    assert state.exists and state.timeout == 40 + live_features.SILENCE_MS
+    state.watermark = state.timeout + 1
+    assert list(live_features.advance_session((1,), iter([]), state)) == [] and not state.exists
