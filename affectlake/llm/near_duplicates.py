@@ -34,6 +34,8 @@ from affectlake.session import make_package_importable
 
 _STEP = 16
 _BLOCK = 512
+#: Numbers from here on stand for texts that share their id with another text.
+_OWN_NODE = 2**62
 
 
 def fewest_matches(threshold: float, miss: float) -> list[int]:
@@ -73,17 +75,11 @@ def _describe(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for row, sets in shingle_sets(b.column("text"), length):
-                n = sets.sizes
-                filled = n > 0
-                marks = [np.zeros(len(n), np.uint64) for _ in range(2)]
+                n, (mark, mark2) = sets.sizes, _marks(sets)
                 signature = np.full(len(n), None, dtype=object)
-                if filled.any():
-                    at = sets.first[:-1][filled]
-                    marks[0][filled] = np.add.reduceat(sets.codes, at)
-                    marks[1][filled] = np.add.reduceat(mix64(~sets.codes), at)
-                    signature[filled] = [x.tobytes() for x in signatures(sets)]
-                yield batch(id=b.column("id").slice(row, len(n)), n_shingles=n.astype(np.int64),
-                            mark=marks[0].view(np.int64), mark2=marks[1].view(np.int64),
+                if (n > 0).any():
+                    signature[n > 0] = [x.tobytes() for x in signatures(sets)]
+                yield batch(id=b.column("id").slice(row, len(n)), n_shingles=n.astype(np.int64), mark=mark, mark2=mark2,
                             signature=pa.array(signature, pa.binary()))
     return run
 
@@ -139,14 +135,28 @@ def _compare_blocks(least: list[int], percent: int):
     return run
 
 
+def _marks(sets) -> list[np.ndarray]:
+    """Two numbers that stand for each whole set; 0 for an empty one."""
+    filled = sets.sizes > 0
+    marks = [np.zeros(len(filled), np.uint64) for _ in range(2)]
+    if filled.any():
+        at = sets.first[:-1][filled]
+        marks[0][filled] = np.add.reduceat(sets.codes, at)
+        marks[1][filled] = np.add.reduceat(mix64(~sets.codes), at)
+    return [m.view(np.int64) for m in marks]
+
+
 def _shingles(length: int):
+    """The sets of the texts that are meant: rows that share an id can hold different ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for row, sets in shingle_sets(b.column("text"), length):
                 codes = sets.codes.view(np.int64)
                 codes = codes[np.lexsort((codes, np.repeat(np.arange(len(sets.sizes)), sets.sizes)))]
-                yield batch(id=b.column("id").slice(row, len(sets.sizes)), shingles=pa.ListArray.from_arrays(
-                    pa.array(sets.first.astype(np.int32)), pa.array(codes)))
+                part, (mark, mark2) = b.slice(row, len(sets.sizes)), _marks(sets)
+                meant = (part.column("mark").to_numpy() == mark) & (part.column("mark2").to_numpy() == mark2)
+                yield batch(id=part.column("node"), shingles=pa.ListArray.from_arrays(
+                    pa.array(sets.first.astype(np.int32)), pa.array(codes))).filter(pa.array(meant))
     return run
 
 
@@ -178,14 +188,21 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, m
     sets = described.where("n_shingles > 0")
     lead = sets.groupBy(*marks).agg(F.min("id").alias("lead"))
     copies = sets.select("id", *marks).join(lead, marks).where("id != lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))
-    single = kept(sets.join(lead, marks).where("id = lead").select("id", "signature").dropDuplicates(["id"]), "distinct")
+    # Texts are compared under the id of their lead; one id can lead several texts, which then get numbers of their own.
+    several = lead.groupBy("lead").agg((F.count("*") > 1).alias("several"))
+    node = F.when(F.col("several"), F.xxhash64("lead", *marks).bitwiseAND(F.lit(_OWN_NODE - 1)).bitwiseOR(F.lit(_OWN_NODE))).otherwise(F.col("lead"))
+    single = kept(sets.join(lead, marks).where("id = lead").dropDuplicates(marks).join(several, "lead")
+                  .select(node.alias("id"), "lead", "mark", "mark2", "signature"), "distinct")
+    copies = copies.unionByName(single.where("id != lead").select(F.col("id").alias("a"), F.col("lead").alias("b")))
 
     entries = in_tasks(single, _band_rows, "key long, band int, id long")
     buckets = entries.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     entries = kept(entries.join(buckets, "key").where("id != pivot"), "buckets")
 
-    met = entries.select("id").union(entries.select("pivot")).distinct()
-    full = kept(in_tasks(texts.join(met, "id").dropDuplicates(["id"]), _shingles(shingle), "id long, shingles array<long>"), "shingles")
+    met = entries.select("id").union(entries.select("pivot")).distinct().join(single, "id") \
+        .select(F.col("id").alias("node"), F.col("lead").alias("id"), "mark", "mark2")
+    meant = texts.join(met, "id").withColumn("copy", F.xxhash64("text")).dropDuplicates(["id", "node", "copy"])
+    full = kept(in_tasks(meant, _shingles(shingle), "id long, shingles array<long>"), "shingles")
 
     def verified(pairs: DataFrame) -> DataFrame:
         one = full.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
@@ -208,7 +225,7 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, m
         members.join(apart, "key").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
         .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("key", "band", "id", "component", "block", F.least("block", "with").alias("lo"), F.greatest("block", "with").alias("hi"))
-        .join(single.join(full, "id"), "id")
+        .join(single.select("id", "signature").join(full, "id"), "id")
     )
     late = rows.groupBy("key", "lo", "hi").applyInArrow(_compare_blocks(least, percent), "a long, b long")
     component = connected_components(copies.unionByName(links).unionByName(late))

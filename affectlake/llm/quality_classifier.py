@@ -8,7 +8,7 @@ scored in linear time: the square of the factors' sum less the sum of squares.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -172,18 +172,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] =
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: tuple[str, ...] = ("n_chars",),
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """The id and ``score`` of each row: the chance, from 0 to 1, that its label is 1.
 
     Null and empty texts are scored on their structure alone.  Null and repeated
-    ids are kept as they are.  Columns other than text and metadata are ignored.
+    ids are kept as they are.  The columns to ``keep`` follow; others are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b, rows in _featured(batches, len(metadata)):
-            yield batch(id=b.column("id"), score=model.scores(rows))
+            yield batch(id=b.column("id"), score=pa.array(model.scores(rows)), others=b.column("others"))
 
-    return in_tasks(_prepared(docs, id_col, text_col, metadata), run, "id long, score double") \
-        .select(given_id("id").alias(id_col), "score")
+    others = F.struct(F.lit(0).alias("_"), *keep).alias("others")
+    given = _prepared(docs, id_col, text_col, metadata, others)
+    return in_tasks(given, run, f"id long, score double, others {given.schema['others'].dataType.simpleString()}") \
+        .select(given_id("id").alias(id_col), "score", *[F.col("others")[c].alias(c) for c in keep])
 
 
 def held_out(modulus: int, remainder: int, id_col: str = "doc_id") -> Column:

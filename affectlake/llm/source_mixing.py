@@ -10,6 +10,8 @@ and one that runs out leaves its service to the others.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def _source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mo
 
 def schedule_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most_passes: int = 2,
                        seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
-                       source_col: str = "source") -> DataFrame:
+                       source_col: str = "source", keep: Sequence[str] = ()) -> DataFrame:
     """Say how often the mix takes each document, in order of virtual finish time.
 
     Sources in order of their names, null last, take the ``weights`` in turn.
@@ -61,7 +63,7 @@ def schedule_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shar
     text), ``source_size``, ``target`` (words wanted from the source),
     ``passes`` (how often it is taken) and ``finish`` (of the first pass).  The
     same rows always give the same mix.  Rows that share an id are documents of
-    their own.  Other columns are ignored.
+    their own.  The columns to ``keep`` follow; others are ignored.
     """
     if not 0 <= share <= most_passes:
         raise ValueError("the share must lie between 0 and most_passes")
@@ -69,7 +71,7 @@ def schedule_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shar
     sizes = persist_result(docs.sparkSession, docs.select(
         whole_id(id_col).alias("id"), F.col(source_col).isNull().alias("unnamed"),
         F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
-        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"))
+        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), *keep)
         .withColumn("place", shuffled("id", seed=seed)), "source-mix", "sizes")
     sent = running_total(sizes, ["unnamed", "source"], "place", ["id", "size"], "size", "sent", sizes.count())
     half = F.col("sent") - F.col("size") / 2
@@ -79,7 +81,7 @@ def schedule_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shar
         .withColumn("passes", F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(most_passes), room))).otherwise(0))
         .withColumn("finish", F.col("sent") / F.col("weight"))
         .select(given_id("id").alias(id_col), "size", "source_size", "target", F.col("passes").cast("int").alias("passes"),
-                "finish", (F.col("source_size") / F.col("weight")).alias("lap"))
+                "finish", (F.col("source_size") / F.col("weight")).alias("lap"), *keep)
         .orderBy("finish", id_col)
     )
 
@@ -87,13 +89,18 @@ def schedule_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shar
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The mixed corpus: each taken document once for each pass, sorted by virtual finish time.
 
-    Keeps the columns of ``docs``.  Takes the options of :func:`schedule_documents`;
-    ids must be unique, as they tie documents to their schedule.
+    Keeps the columns of ``docs``.  Takes the options of :func:`schedule_documents`.
+    Documents that share an id are told apart by their text and source; rows that
+    share all three are taken as often as all of them together, as the first one.
     """
-    plan = schedule_documents(docs, id_col=id_col, **options).where("passes > 0").select(
-        F.col(id_col).alias("_id"), F.posexplode(F.sequence(F.lit(1), "passes")).alias("_pass", "_n"), "finish", "lap")
-    plan = plan.select("_id", (F.col("finish") + F.col("_pass") * F.col("lap")).alias("_finish"))
-    return docs.join(plan, F.col(id_col).eqNullSafe(F.col("_id"))).orderBy("_finish", "_id").drop("_id", "_finish")
+    text, source = options.get("text_col", "text"), options.get("source_col", "source")
+    own = F.xxhash64(id_col, text, source, F.col(source).isNull())
+    named = docs.withColumns({"_id": whole_id(id_col), "_mark": own})
+    plan = schedule_documents(named, **{**options, "id_col": id_col, "keep": ("_mark",)}).where("passes > 0").select(
+        whole_id(id_col).alias("_id"), "_mark", F.posexplode(F.sequence(F.lit(1), "passes")).alias("_pass", "_n"), "finish", "lap")
+    plan = plan.groupBy("_id", "_mark").agg(F.collect_list(F.col("finish") + F.col("_pass") * F.col("lap")).alias("_all"))
+    return named.dropDuplicates(["_id", "_mark"]).join(plan, ["_id", "_mark"]).withColumn("_finish", F.explode("_all")) \
+        .orderBy("_finish", "_id").select(docs.columns)
 
 
 def mixed_word_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,10 +17,11 @@ from each task, not one from each document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from affectlake.llm.tables import WORD, batch, given_id, in_tasks, read_table, w
 from affectlake.llm.words import RunHashes, WordTable, mix64, runs_inside, text_slices, word_table, word_tables
 from affectlake.plans.output import persist_result
 
-_OCCURRENCES = "key long, content long, id long, start long, stop long, settled boolean"
+_OCCURRENCES = "key long, content long, id long, mark long, start long, stop long, settled boolean"
 #: Occurrences that a task gathers before it keeps the first of each and sends them on.
 _GATHER = 1_000_000
 
@@ -66,30 +67,30 @@ def _regions(table: WordTable, length: int) -> tuple[np.ndarray, ...]:
             start - begin, stop - begin)
 
 
-def _merged(ids: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+def _merged(ids: np.ndarray, marks: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
     """Join spans of one document that touch or overlap."""
-    order = np.lexsort((start, ids))
-    ids, start, stop = ids[order], start[order], stop[order]
-    opens = np.append(True, (ids[1:] != ids[:-1]) | (start[1:] > stop[:-1]))[:len(ids)]
+    order = np.lexsort((start, marks, ids))
+    ids, marks, start, stop = ids[order], marks[order], start[order], stop[order]
+    opens = np.append(True, (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1]) | (start[1:] > stop[:-1]))[:len(ids)]
     first = np.flatnonzero(opens)
-    return ids[first], start[first], np.maximum.reduceat(stop, first) if len(first) else stop
+    return ids[first], marks[first], start[first], np.maximum.reduceat(stop, first) if len(first) else stop
 
 
 def _combined(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """Keep the first occurrence of each content; later ones are settled as repeats."""
-    key, content, ids, start, stop = (np.concatenate(c) for c in zip(*parts, strict=True))
+    key, content, ids, marks, start, stop = (np.concatenate(c) for c in zip(*parts, strict=True))
     both = mix64(key.view(np.uint64) ^ mix64(content.view(np.uint64)))
-    order = np.lexsort((start, ids, both))
-    key, content, ids, start, stop, both = (x[order] for x in (key, content, ids, start, stop, both))
+    order = np.lexsort((start, marks, ids, both))
+    key, content, ids, marks, start, stop, both = (x[order] for x in (key, content, ids, marks, start, stop, both))
     opens = np.append(True, both[1:] != both[:-1])[:len(both)]
     lead = np.flatnonzero(opens)[np.cumsum(opens) - 1]
-    later = (ids != ids[lead]) | (start != start[lead])
-    gone = _merged(ids[later], start[later], stop[later])
+    later = (ids != ids[lead]) | (marks != marks[lead]) | (start != start[lead])
+    gone = _merged(ids[later], marks[later], start[later], stop[later])
     own = mix64(gone[0].view(np.uint64)).view(np.int64)  # spreads settled spans over the tasks
     return batch(
-        key=np.append(key[opens], own), content=np.append(content[opens], gone[1]),
-        id=np.append(ids[opens], gone[0]), start=np.append(start[opens], gone[1]),
-        stop=np.append(stop[opens], gone[2]),
+        key=np.append(key[opens], own), content=np.append(content[opens], gone[2]),
+        id=np.append(ids[opens], gone[0]), mark=np.append(marks[opens], gone[1]),
+        start=np.append(start[opens], gone[2]), stop=np.append(stop[opens], gone[3]),
         settled=np.append(np.zeros(int(opens.sum()), bool), np.ones(len(own), bool)))
 
 
@@ -110,10 +111,10 @@ def _find_regions(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts():
             for b in batches:
-                ids = b.column("id").to_numpy()
+                ids, marks = b.column("id").to_numpy(), b.column("mark").to_numpy()
                 for row, table in word_tables(b.column("text")):
                     key, content, text, start, stop = _regions(table, length)
-                    yield key, content, ids[row:][text], start, stop
+                    yield key, content, ids[row:][text], marks[row:][text], start, stop
         return _gathered(parts())
     return run
 
@@ -122,7 +123,7 @@ def _find_windows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts():
             for b in batches:
-                ids, spans = b.column("id").to_numpy(), b.column("spans")
+                ids, marks, spans = b.column("id").to_numpy(), b.column("mark").to_numpy(), b.column("spans")
                 for row, table in word_tables(b.column("text")):
                     part = spans.slice(row, len(table.n_words))
                     text = np.repeat(np.arange(len(part)), np.diff(part.offsets.to_numpy()))
@@ -137,7 +138,7 @@ def _find_windows(length: int):
                     codes = table.hashes()
                     yield (RunHashes(codes).of(at, at + length).view(np.int64),
                            RunHashes(mix64(codes)).of(at, at + length).view(np.int64),
-                           ids[row:][text], start, start + length)
+                           ids[row:][text], marks[row:][text], start, start + length)
         return _gathered(parts())
     return run
 
@@ -172,56 +173,63 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 n, pa.py_buffer(kept_before[offsets].astype(np.int32)), pa.py_buffer(data[keep]))
             if texts.null_count:
                 nothing = texts.slice(row, n).is_null()
-                cut = pa.compute.if_else(nothing, pa.scalar(None, pa.string()), cut)
+                cut = pc.if_else(nothing, pa.scalar(None, pa.string()), cut)
             yield pa.RecordBatch.from_arrays(
-                [b.column("id").slice(row, n), cut, pa.array(table.n_words.astype(np.int64)), pa.array(removed)],
-                ["id", "text", "n_words", "n_removed"])
+                [b.column("id").slice(row, n), b.column("others").slice(row, n), cut, pa.array(table.n_words.astype(np.int64)), pa.array(removed)],
+                ["id", "others", "text", "n_words", "n_removed"])
 
 
 def _first_occurrence(found: DataFrame) -> DataFrame:
     """Mark each occurrence that is not the first of its content, and keys with several contents."""
     by_key = Window.partitionBy("key")
-    by_content = Window.partitionBy("key", "content").orderBy("id", "start")
+    by_content = Window.partitionBy("key", "content").orderBy("id", "mark", "start")
     return (
         found.withColumn("several", F.min("content").over(by_key) != F.max("content").over(by_key))
-        .withColumn("lead", F.first(F.struct("id", "start")).over(by_content))
-        .withColumn("repeat", F.col("settled") | (F.col("lead") != F.struct("id", "start")))
+        .withColumn("lead", F.first(F.struct("id", "mark", "start")).over(by_content))
+        .withColumn("repeat", F.col("settled") | (F.col("lead") != F.struct("id", "mark", "start")))
     )
 
 
 def _spans(found: DataFrame) -> DataFrame:
-    return found.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return found.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+                             text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Remove every word that lies in a window of ``length`` words seen earlier.
 
     Earlier means in a document with a smaller id, or further left in the same
     document.  All windows are judged on the input texts.  ``length`` must be
     even.  Returns one row for each input row: the id, ``text`` without the
-    repeats, ``n_words`` of the input text and ``n_removed``.
+    repeats, ``n_words`` of the input text and ``n_removed``, and the columns to
+    ``keep``.
 
     A null text stays null and has no words; texts shorter than a window stay as
-    they are.  A null id counts as the smallest.  Rows that share an id are
-    taken as copies of one document, which are not earlier than each other.
-    Other columns are ignored.
+    they are.  A null id counts as the smallest.  Rows that share an id but not
+    the text are documents of their own, in a fixed order; rows that share both
+    are copies of one document, which are not earlier than each other.  Other
+    columns are ignored.
     """
     if length < 2 or length % 2:
         raise ValueError("length must be even and at least 2")
     spark = docs.sparkSession
-    texts = docs.select(whole_id(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    others = F.struct(F.lit(0).alias("_"), *keep)
+    given = docs.select(whole_id(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), others.alias("others")) \
+        .withColumn("mark", F.xxhash64("text"))
+    texts = given.drop("others")
     regions = _first_occurrence(in_tasks(texts, _find_regions(length), _OCCURRENCES))
     level = persist_result(
-        spark, regions.where("repeat or several").select("id", "start", "stop", "repeat"), "repeated-passages", "regions")
-    left = texts.join(_spans(level.where("not repeat")), "id")
+        spark, regions.where("repeat or several").select("id", "mark", "start", "stop", "repeat"), "repeated-passages", "regions")
+    left = texts.join(_spans(level.where("not repeat")), ["id", "mark"])
     windows = _first_occurrence(in_tasks(left, _find_windows(length), _OCCURRENCES))
-    gone = _spans(level.where("repeat").select("id", "start", "stop").unionByName(
-        windows.where("repeat").select("id", "start", "stop")))
+    gone = _spans(level.where("repeat").select("id", "mark", "start", "stop").unionByName(
+        windows.where("repeat").select("id", "mark", "start", "stop")))
     none = F.array().cast("array<struct<start:long,stop:long>>")
-    cut = in_tasks(texts.join(gone, "id", "left").withColumn("spans", F.coalesce("spans", none)),
-                   _cut, "id long, text string, n_words long, n_removed long")
-    return cut.select(given_id("id").alias(id_col), F.col("text").alias(text_col), "n_words", "n_removed")
+    kind = given.schema["others"].dataType.simpleString()
+    cut = in_tasks(given.join(gone, ["id", "mark"], "left").withColumn("spans", F.coalesce("spans", none)),
+                   _cut, f"id long, others {kind}, text string, n_words long, n_removed long")
+    return cut.select(given_id("id").alias(id_col), *[F.col("others")[c].alias(c) for c in keep], F.col("text").alias(text_col),
+                      "n_words", "n_removed")
 
 
 def passage_dedup_digest(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,6 +53,12 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert link_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_lose_no_links(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    docs = spark.createDataFrame([(1, a), (1, b), (5, a + " more"), (7, b + " more"), (8, "other words")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in link_near_duplicates(docs).collect()} == {1: 1, 5: 1, 7: 1, 8: 8}
+
+
 def test_pairs_are_dropped_only_when_unlikely():
     least = fewest_matches(0.75, 1e-6)
     assert least == sorted(least) and least[0] < 16 * 0.5 and 128 * 0.5 < least[-1] < 128 * 0.75

@@ -67,3 +67,13 @@ def test_digest_of_a_table(spark, tmp_path):
         .write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r.kept_sha256 for r in passage_dedup_digest(spark, str(tmp_path)).collect()}
     assert got == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in ((1, text), (2, "x"), (3, ""))}
+
+
+def test_rows_that_share_an_id_keep_their_own_words(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(50)) for x in "ab")
+    rows = [(0, a), (1, a), (1, b), (1, b), (None, b + " " + a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((str(r.doc_id), r.text.strip(), r.n_removed) for r in remove_repeated_passages(docs).collect())
+    assert got == sorted([("0", "", 50), ("1", "", 50), ("1", "", 50), ("1", "", 50), ("None", b + " " + a, 0)])
+    got = sorted((str(r.doc_id), r.text.strip()) for r in remove_repeated_passages(docs.where("doc_id is not null")).collect())
+    assert got == sorted([("0", a), ("1", ""), ("1", b), ("1", b)])
