@@ -25,6 +25,8 @@ from affectlake.session import make_package_importable
 
 _BLOCK = 1024
 _SHARED = 256
+#: Numbers from here on stand for vectors that share their id with another vector.
+_OWN_NODE = 2**62
 
 
 def signs_and_passes(rows: int, similarity: float, recall: float) -> tuple[int, int]:
@@ -147,8 +149,12 @@ def link_similar_vectors(vectors: DataFrame, similarity: float = 0.9, recall: fl
     marks = [F.xxhash64("unit").alias("mark"), F.xxhash64(F.lit(1), "unit").alias("mark2")]
     whole = units.where("unit is not null").select("id", "unit", *marks)
     groups = whole.groupBy("mark", "mark2").agg(F.min("id").alias("lead"), F.count("*").alias("copies"))
-    member = whole.select("id", "mark", "mark2").join(groups, ["mark", "mark2"]).select("id", "lead", "copies")
-    single = kept(whole.join(groups, ["mark", "mark2"]).where("id = lead").dropDuplicates(["id"]).select("id", "unit", "copies"), "distinct")
+    # Vectors are compared under the id of their lead; one id can lead several vectors, which then get numbers of their own.
+    several = groups.groupBy("lead").agg((F.count("*") > 1).alias("several"))
+    node = F.when(F.col("several"), F.col("mark").bitwiseAND(F.lit(_OWN_NODE - 1)).bitwiseOR(F.lit(_OWN_NODE))).otherwise(F.col("lead"))
+    groups = kept(groups.join(several, "lead").select("mark", "mark2", "copies", "lead", node.alias("node")), "copies")
+    member = whole.select("id", "mark", "mark2").distinct().join(groups.drop("lead"), ["mark", "mark2"]).withColumnRenamed("node", "lead")
+    single = kept(whole.join(groups, ["mark", "mark2"]).where("id = lead").dropDuplicates(["node"]).select(F.col("node").alias("id"), "unit", "copies"), "distinct")
 
     signs, passes = signs_and_passes(single.count(), similarity, recall)
     project = _projected(passes, signs, size, seed)
@@ -159,7 +165,8 @@ def link_similar_vectors(vectors: DataFrame, similarity: float = 0.9, recall: fl
         .join(crowded, ["turn", "signs"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
     links = kept(_block_pairs(meeting).groupBy("turn", "signs", "lo", "hi").applyInArrow(
         _find_links(similarity), "a long, b long"), "links")
-    part = kept(connected_components(links), "groups")
+    shared = groups.where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
+    part = kept(connected_components(links.unionByName(shared)), "groups")
 
     inside = part.unionByName(part.select(F.col("component").alias("id"), "component").distinct()).join(single, "id")
     sizes = inside.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
@@ -167,12 +174,13 @@ def link_similar_vectors(vectors: DataFrame, similarity: float = 0.9, recall: fl
     counts = pairs.groupBy("component", "lo", "hi").applyInArrow(_count_links(similarity), "id long, n long") \
         .groupBy("id").agg(F.sum("n").alias("n")).withColumnRenamed("id", "lead")
     found = (
-        member.dropDuplicates(["id"]).join(counts, "lead", "left")
+        member.join(counts, "lead", "left")
         .join(part.withColumnRenamed("id", "lead"), "lead", "left")
-        .select("id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "lead").alias("component"))
+        .select("id", "mark", "mark2", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "lead").alias("component"))
     )
     return (
-        units.select("id").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        units.select("id", *[F.when(F.col("unit").isNotNull(), m).alias(n) for m, n in zip(marks, ("mark", "mark2"), strict=True)])
+        .join(found, ["id", "mark", "mark2"], "left").withColumn("component", F.coalesce("component", "id"))
         .select(given_id("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 given_id("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
     )

@@ -129,3 +129,11 @@ def test_similar_pairs_in_a_dense_region_are_found(spark):
     got = {r.vec_id: r for r in link_similar_vectors(table).collect()}
     together = sum(got[i].component_id == got[5000 + i].component_id for i in range(300))
     assert together >= 0.97 * 300
+
+
+def test_vectors_that_share_an_id_lose_no_links(spark):
+    a, b, c = [1.0, 0, 0], [0, 1.0, 0], [0, 0, 1.0]
+    near = [(1, a), (1, b), (5, [1.0, .1, 0]), (7, [.1, 1.0, 0]), (8, c), (9, None), (9, c)]
+    vectors = spark.createDataFrame([(i, list(map(float, v)) if v else None) for i, v in near], "vec_id long, embedding array<double>")
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in link_similar_vectors(vectors).collect())
+    assert got == [(1, 1, 1), (1, 1, 1), (5, 1, 1), (7, 1, 1), (8, 1, 8), (9, 0, 9), (9, 1, 8)]
