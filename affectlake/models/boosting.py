@@ -245,8 +245,8 @@ class BoostedTreesModel:
         several = np.bincount(owner, minlength=len(leaf))
         out = []
         for many in np.unique(several):
-            of = several[owner] == many
-            some = {n: v[of].reshape(-1, many) for n, v in {"feature": feature, "high": high, "low": low, "share": shares}.items()}
+            of, leaves = several[owner] == many, int((several == many).sum())
+            some = {n: v[of].reshape(leaves, many) for n, v in {"feature": feature, "high": high, "low": low, "share": shares}.items()}
             some["value"] = t["value"][leaf[several == many]]
             some["class"] = np.searchsorted(t["roots"], root[several == many]) % len(self.classes)
             out.append(some)
@@ -293,10 +293,10 @@ class BoostedTreesModel:
 
         @F.arrow_udf(kind)
         def apply(vectors: pa.Array) -> pa.Array:
+            if not len(vectors):
+                return pa.array([], _arrow_type(kind))
             x = np.asarray(vectors.flatten(), dtype=float).reshape(len(vectors), -1)
             blocks = [compute(self, x[k:k + _SCORED_AT_ONCE]) for k in range(0, len(x), _SCORED_AT_ONCE)]
-            if not blocks:
-                return pa.array([], _arrow_type(kind))
             out = np.concatenate(blocks)
             column = pa.array(out.ravel())
             for depth in range(out.ndim - 1, 0, -1):

@@ -83,6 +83,12 @@ def test_attributions_equal_all_orders_of_features(points):
             assert np.allclose(row.parts[c], [*want, value(())], atol=1e-12)
 
 
+def test_trees_without_splits_only_have_a_base(points):
+    model = boosting.fit_boosting(points, "label", [0, 1, 2], boosting.BoostingParams(rounds=2, depth=3, min_gain=1e9))
+    row = boosting.margins(model, boosting.attributions(model, points)).first()
+    assert [p[:3] for p in row.parts] == [[0.0] * 3] * 3 and np.allclose([p[3] for p in row.parts], row.margins)
+
+
 @pytest.mark.parametrize("family", ["boosting", "categorical_boosting", "soft_vote", "mlp", "svm"])
 def test_a_loaded_bundle_scores_like_the_fitted_one(spark, sf001, family, tmp_path, monkeypatch):
     small = boosting.BoostingParams(rounds=3, depth=2)
