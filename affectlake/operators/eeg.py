@@ -16,6 +16,7 @@ from affectlake.functions.parsing import dream_number, numeric_text_with_infinit
 METADATA = ["row_id", "SubjID", "Channel", "Condn", "Stage", "Subepochno"]
 # Names a stray exported index column can take.
 STRAY_INDEX = ["_c0", "Unnamed: 0", "index"]
+NULL_KEY_PARTS = 64
 BANDS = ["Delta", "Theta", "Alpha", "Beta", "Gamma"]
 
 
@@ -37,12 +38,24 @@ def label_table(labels: DataFrame) -> DataFrame:
     return labels.select("Subj", checked.cast("long").alias("DreamID"), "Emotion")
 
 
+def _join_by_dream(epochs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """Left join of one column on subject and dream, NULL matching NULL.
+
+    Any number of epochs can lack a readable subject.  They are dealt over
+    ``NULL_KEY_PARTS`` parts, and the few table rows without a subject are
+    repeated for each part, so these epochs never meet in one task.
+    """
+    part = F.when(F.col("Subj").isNull(), F.pmod(F.xxhash64("row_id"), F.lit(NULL_KEY_PARTS))).otherwise(0)
+    e = with_keys(epochs).withColumn("_part", part.cast("int"))
+    parts = F.when(F.col("Subj").isNull(), F.sequence(F.lit(0), F.lit(NULL_KEY_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    t = table.withColumn("_part", F.explode(parts))
+    cond = [e["_part"] == t["_part"], e["Subj"].eqNullSafe(t["Subj"]), e["DreamID"].eqNullSafe(t["DreamID"])]
+    return e.join(t, cond, "left").select(*[e[c] for c in e.columns if c != "_part"], t[column])
+
+
 def attach_labels(epochs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Left join on subject and dream, NULL matching NULL; repeated label keys multiply rows."""
-    lab = label_table(labels)
-    e = with_keys(epochs)
-    cond = [e["Subj"].eqNullSafe(lab["Subj"]), e["DreamID"].eqNullSafe(lab["DreamID"])]
-    return e.join(lab, cond, "left").select(e["*"], lab["Emotion"])
+    """Add ``Emotion`` by subject and dream, NULL matching NULL; repeated label keys multiply rows."""
+    return _join_by_dream(epochs, label_table(labels), "Emotion")
 
 
 def coerce_features(df: DataFrame, features: list[str]) -> DataFrame:
@@ -80,9 +93,7 @@ def quarantine(epochs: DataFrame, labels: DataFrame) -> DataFrame:
     """Epochs unusable for training: ``no_label`` or ``bad_feature`` with the count of bad features."""
     feats = feature_columns(epochs)
     keys = label_table(labels).select("Subj", "DreamID").distinct().withColumn("_has", F.lit(True))
-    e = with_keys(epochs)
-    cond = [e["Subj"].eqNullSafe(keys["Subj"]), e["DreamID"].eqNullSafe(keys["DreamID"])]
-    d = coerce_features(e.join(keys, cond, "left").select(e["*"], keys["_has"]), feats)
+    d = coerce_features(_join_by_dream(epochs, keys, "_has"), feats)
     d = d.withColumn("_bad", bad_feature_count(feats).cast("long"))
     reason = F.when(F.col("_has").isNull(), "no_label").when(F.col("_bad") > 0, "bad_feature")
     return d.select("row_id", "SubjID", reason.alias("reason"),

@@ -13,8 +13,9 @@ with the draw cut into 1,024 buckets, so a class is spread over many tasks.
 from __future__ import annotations
 
 import math
-from fractions import Fraction
 from collections.abc import Sequence
+from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,25 +88,51 @@ def stratified_folds(df: DataFrame, label: str, id_cols: Sequence[str], k: int =
     return d.withColumn("fold", ((F.col("_rank") - 1) % k).cast("int")).drop("_u", "_rank")
 
 
+def _next_lightest(load: list[int], size: int, groups: int) -> list[int]:
+    """How many of ``groups`` groups of one size each fold gets when each goes to the lightest fold, the first on ties.
+
+    Fold i can take its next groups at the loads load[i], load[i] + size, ...; the
+    lowest ``groups`` of all these are taken.  The highest load at which one is
+    taken is found by halving, so the work does not depend on ``groups``.
+    """
+    def taken(level: int) -> list[int]:
+        return [max(0, (level - n) // size + 1) for n in load]
+
+    low, high = min(load) - 1, max(load) + size * groups
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (low, middle) if sum(taken(middle)) >= groups else (middle, high)
+    counts, most = taken(low), taken(high)
+    left = groups - sum(counts)
+    for i in range(len(load)):
+        if left and most[i] > counts[i]:
+            counts[i] += 1
+            left -= 1
+    return counts
+
+
 def group_folds(df: DataFrame, group: str, k: int = 5) -> DataFrame:
     """Add ``fold`` so that no group is split: groups in decreasing size go to the lightest fold.
 
-    Assignment runs on the per-group count table on the driver and is joined
-    back; this greedy rule is sequential by nature, and the table has one row
-    per group (subjects), not per row.
+    Groups of one size are interchangeable, so the driver only sees how many
+    groups have each size; which of them go to which fold is decided by their
+    rank in a seeded random order.  Rows with a null group are one group.
     """
-    sizes = df.groupBy(group).count().orderBy(F.desc("count"), F.asc(group)).collect()
-    if len(sizes) < k:
-        raise ValueError(f"{len(sizes)} groups cannot fill {k} folds")
-    load = [0] * k
-    assign = []
-    for g, n in sizes:
-        f = min(range(k), key=lambda i: (load[i], i))
-        load[f] += n
-        assign.append((g, f))
     spark = df.sparkSession
-    table = spark.createDataFrame(assign, f"{group} string, fold int")
-    return df.join(F.broadcast(table), group)
+    groups = df.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = sorted(((r[0], r[1]) for r in groups.groupBy("_rows").count().collect()), reverse=True)
+    found = sum(n for _, n in sizes)
+    if found < k:
+        raise ValueError(f"{found} groups cannot fill {k} folds")
+    load, ends = [0] * k, []
+    for size, n in sizes:
+        counts = _next_lightest(load, size, n)
+        load = [have + size * c for have, c in zip(load, counts, strict=True)]
+        ends.append((size, list(accumulate(counts))))
+    ranked = rank_within(groups.withColumn("_u", uniform_draw(42, "group", "_group")), "_rows", "_u")
+    table = ranked.join(spark.createDataFrame(ends, "_rows long, _ends array<long>"), "_rows").select(
+        "_group", F.size(F.filter("_ends", lambda end: end < F.col("_rank"))).alias("fold"))
+    return df.join(table, df[group].eqNullSafe(table["_group"])).drop("_group")
 
 
 def balanced_class_weights(df: DataFrame, label: str) -> DataFrame:

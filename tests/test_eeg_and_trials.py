@@ -2,6 +2,8 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from affectlake.operators import eeg, sampling
@@ -84,6 +86,42 @@ def test_group_folds_never_split_subject(spark):
     assert g.groupBy("Subject").agg(F.count_distinct("fold").alias("k")).filter("k > 1").count() == 0
 
 
+def greedy_loads(sizes, k):
+    load = [0] * k
+    for n in sorted(sizes, reverse=True):
+        load[load.index(min(load))] += n
+    return load
+
+
+@given(st.lists(st.integers(1, 9), min_size=1, max_size=60), st.integers(1, 7))
+def test_counting_equal_groups_gives_the_folds_of_placing_them_one_by_one(sizes, k):
+    load = [0] * k
+    for size in sorted(set(sizes), reverse=True):
+        load = [a + size * b for a, b in zip(load, sampling._next_lightest(load, size, sizes.count(size)))]
+    assert load == greedy_loads(sizes, k)
+
+
+def test_group_folds_have_greedy_sizes_and_keep_null_groups(spark):
+    sizes = [40, 9, 9, 9, 5, 5, 5, 5, 2, 1, 1, 1]
+    rows = [(None if g == 1 else f"S{g}",) for g, n in enumerate(sizes) for _ in range(n)]
+    folds = sampling.group_folds(spark.createDataFrame(rows, "Subject string"), "Subject", 3)
+    assert folds.groupBy("Subject").agg(F.count_distinct("fold").alias("k")).where("k > 1").count() == 0
+    assert [r["count"] for r in folds.groupBy("fold").count().orderBy("fold").collect()] == greedy_loads(sizes, 3)
+
+
+def test_epochs_without_a_subject_are_joined_in_parts(spark):
+    epochs = spark.createDataFrame([(i, "_D1" if i % 2 else "ABCD12") for i in range(400)], "row_id long, SubjID string")
+    keys = eeg.with_keys(epochs).select("Subj", "DreamID").distinct().collect()
+    dreams = {r.Subj: r.DreamID for r in keys}
+    assert None in dreams
+    labels = spark.createDataFrame([("ABCD", 12, "Neutral"), (None, dreams[None], "Positive"), (None, dreams[None], "Negative")],
+                                   "Subj string, SubjID long, Emotion string")
+    joined = eeg.attach_labels(epochs, labels)
+    counts = {(r.Subj, r.Emotion): r["count"] for r in joined.groupBy("Subj", "Emotion").count().collect()}
+    assert counts == {("ABCD", "Neutral"): 200, (None, "Positive"): 200, (None, "Negative"): 200}
+    assert joined.columns == ["row_id", "SubjID", "Subj", "DreamID", "Emotion"]
+
+
 def test_group_folds_need_enough_groups(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "row_id long, Subject string")
     with pytest.raises(ValueError):
