@@ -3,7 +3,7 @@
 Each source is a queue of shuffled documents, served in proportion to its
 weight.  A document's virtual finish time is the number of words its source has
 sent up to its end, divided by the source's weight.  Sorting all documents by
-that time interleaves the sources; cutting the order where the word budget is
+virtual time interleaves the sources; cutting the order where the word budget is
 reached gives every source its share.  A queue may be sent several times over,
 and one that runs out leaves its service to the others.
 """
@@ -11,6 +11,7 @@ and one that runs out leaves its service to the others.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,10 +21,11 @@ from affectlake.llm.tables import WORD, given_id, read_table, whole_id
 from affectlake.plans.output import persist_result
 
 WEIGHTS = (5, 2, 1)
+_ROWS_A_RANGE = 200_000
 
 
 def _source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most_passes: int) -> DataFrame:
-    """Weight, size and target words of each source, and the virtual time at which the budget is reached.
+    """Weight, size and target words of each source.
 
     A source that is sent out completely before that time stops there; the time
     is found by taking the sources in the order in which they would run out.
@@ -46,7 +48,29 @@ def _source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mo
                      F.max("ends").over(everything))
     return sources.withColumn("cut", cut).withColumn(
         "target", F.least(F.col("weight") * F.col("cut"), most_passes * F.col("source_size").cast("double"))) \
-        .select("unnamed", "source", "weight", "source_size", "target", "cut")
+        .select("unnamed", "source", "weight", "source_size", "target")
+
+
+def _time_of_budget(queue: DataFrame, share: float, most_passes: int) -> float | None:
+    """The virtual time from which on documents no longer fit into the budget; None if all do.
+
+    All passes of all documents are sorted by the time at which half of them is
+    sent, in ranges of bounded size.  The words of whole ranges are summed
+    first, then row by row from the range on in which the budget runs out.
+    """
+    turns = queue.where("size > 0").select(
+        "size", F.explode(F.sequence(F.lit(0), F.lit(most_passes - 1))).alias("pass"), "middle", "lap") \
+        .select("size", (F.col("middle") + F.col("pass") * F.col("lap")).alias("time"))
+    ranges = ceil(max(1, queue.count() * most_passes) / _ROWS_A_RANGE)
+    order = persist_result(queue.sparkSession, turns.repartitionByRange(ranges, "time").withColumn(
+        "range", F.spark_partition_id()), "source-mix", "order")
+    so_far = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)  # a row for each range
+    ends = order.groupBy("range").agg(F.sum("size").alias("words")).withColumn("end", F.sum("words").over(so_far))
+    budget = share * (order.agg(F.sum("size")).first()[0] or 0) / most_passes
+    inside = Window.partitionBy("range").orderBy("time", "size").rowsBetween(Window.unboundedPreceding, 0)
+    sent = order.join(ends.where(F.col("end") > budget), "range").withColumn(
+        "sent", F.col("end") - F.col("words") + F.sum("size").over(inside))
+    return sent.where(F.col("sent") - F.col("size") / 2 > budget).agg(F.min("time")).first()[0]
 
 
 def schedule_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most_passes: int = 2,
@@ -56,8 +80,8 @@ def schedule_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shar
 
     Sources in order of their names, null last, take the ``weights`` in turn.
     The budget is ``share`` times the words of all documents (at most
-    ``most_passes``).  No source is sent more than ``most_passes`` times.  A
-    document at its source's cut is taken when at least half of it is sent by then.
+    ``most_passes``).  No source is sent more than ``most_passes`` times.  The
+    document at which the budget runs out is taken when at least half of it fits.
 
     Returns one row for each input row: the id, ``size`` in words (0 for a null
     text), ``source_size``, ``target`` (words wanted from the source),
@@ -74,16 +98,15 @@ def schedule_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shar
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), *keep)
         .withColumn("place", shuffled("id", seed=seed)), "source-mix", "sizes")
     sent = running_total(sizes, ["unnamed", "source"], "place", ["id", "size"], "size", "sent", sizes.count())
-    half = F.col("sent") - F.col("size") / 2
-    room = F.floor((F.col("target") - half) / F.col("source_size")) + 1
-    return (
-        sent.join(_source_targets(sizes, weights, share, most_passes), ["unnamed", "source"])
-        .withColumn("passes", F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(most_passes), room))).otherwise(0))
+    queue = persist_result(
+        docs.sparkSession, sent.join(_source_targets(sizes, weights, share, most_passes), ["unnamed", "source"])
         .withColumn("finish", F.col("sent") / F.col("weight"))
-        .select(given_id("id").alias(id_col), "size", "source_size", "target", F.col("passes").cast("int").alias("passes"),
-                "finish", (F.col("source_size") / F.col("weight")).alias("lap"), *keep)
-        .orderBy("finish", id_col)
-    )
+        .withColumn("middle", F.col("finish") - F.col("size") / (2 * F.col("weight")))
+        .withColumn("lap", F.col("source_size") / F.col("weight")), "source-mix", "queue")
+    cut = _time_of_budget(queue, share, most_passes)
+    fits = [F.lit(1) if cut is None else (F.col("middle") + k * F.col("lap") < cut).cast("int") for k in range(most_passes)]
+    return queue.withColumn("passes", F.when(F.col("size") > 0, sum(fits, F.lit(0))).otherwise(0)).select(
+        given_id("id").alias(id_col), "size", "source_size", "target", "passes", "finish", "lap", *keep).orderBy("finish", id_col)
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
