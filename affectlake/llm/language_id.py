@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affectlake.llm.quality_classifier import held_out
@@ -164,7 +164,7 @@ def _runs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             found = code[np.repeat(edges[which] - ends + size, size) + np.arange(size.sum())]
             place = np.append(0, ends)[table.first]
             own = [np.unique(found[i:j], return_counts=True) for i, j in zip(place, place[1:], strict=False)]
-            yield batch(id=b.column("id").slice(row, len(own)), letters=np.diff(place).astype(np.int64),
+            yield batch(id=b.column("id").slice(row, len(own)), known=b.column("known").slice(row, len(own)), letters=np.diff(place).astype(np.int64),
                         runs=pa.array([r.view(np.int64) for r, _ in own], pa.list_(pa.int64())),
                         times=pa.array([n for _, n in own], pa.list_(pa.int64())))
 
@@ -199,34 +199,37 @@ def _bits_of_runs(counts: DataFrame, sought: DataFrame) -> DataFrame:
 def _identify_by_table(texts: DataFrame, counts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     names = sorted(r.lang for r in counts.select("lang").distinct().collect())  # a row for each language
-    texts = persist_result(spark, in_tasks(texts, _runs_of_texts, "id long, letters long, runs array<long>, times array<long>")
+    texts = persist_result(spark, in_tasks(texts, _runs_of_texts, "id long, known string, letters long, runs array<long>, times array<long>")
                            .withColumn("row", F.monotonically_increasing_id()), "languages", "texts")
     pairs = texts.select("row", F.inline(F.arrays_zip(F.col("runs").alias("run"), F.col("times").alias("times"))))
     bits = _bits_of_runs(counts, texts.select(F.explode("runs").alias("run")).distinct())
     sums = pairs.join(bits, "run").groupBy("row").agg(
         *(F.sum(F.col("times") * F.col("bits")[i]).alias(f"bits{i}") for i in range(len(names))))
     each = F.array(*(F.col(f"bits{i}") / F.col("letters") for i in range(len(names))))
-    found = texts.select("row", "id", "letters").join(sums.withColumnRenamed("row", "of"), F.col("row") == F.col("of"), "left") \
-        .select("id", "letters", F.when(F.col("letters") > 0, each).alias("each")).withColumn("bits", F.array_min("each"))
+    found = texts.select("row", "id", "known", "letters").join(sums.withColumnRenamed("row", "of"), F.col("row") == F.col("of"), "left") \
+        .select("id", "known", "letters", F.when(F.col("letters") > 0, each).alias("each")).withColumn("bits", F.array_min("each"))
     odds = F.aggregate("each", F.lit(0.0), lambda total, x: total + F.pow(
         F.lit(2.0), F.least("letters", F.lit(30).cast("long")) * (F.col("bits") - x)))
     best = F.element_at(F.array(*map(F.lit, names)), F.array_position("each", F.col("bits")).cast("int"))
-    known = F.col("letters") > 0
-    return found.select("id", F.when(known, best).otherwise(UNKNOWN).alias("lang_pred"), F.when(known, 1 / odds).otherwise(0.0).alias("score"), "bits")
+    some = F.col("letters") > 0
+    return found.select("id", "known", F.when(some, best).otherwise(UNKNOWN).alias("lang_pred"), F.when(some, 1 / odds).otherwise(0.0).alias("score"), "bits")
 
 
 def identify_languages(docs: DataFrame, models: dict[str, CharacterModel] | DataFrame, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
+                       text_col: str = "text", known: Column | None = None) -> DataFrame:
     """The language of each text.
 
     Returns one row for each input row: the id, ``lang_pred``, ``score`` (the
     chance, from 0 to 1, that it is this language and no other one known) and
     ``bits`` (for each letter).  A text without letters, or a null one, is
     "und" with score 0.  Equal bits go to the first language by name.  Null and
-    repeated ids are kept as they are; other columns are ignored.
+    repeated ids are kept as they are; other columns are ignored.  ``known``, the
+    language of texts where it is certain, is passed on under that name for
+    :func:`with_rejection` and has no part in the prediction.
     """
-    texts = docs.select(whole_id(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    given = [given_id("id").alias(id_col), "lang_pred", "score", "bits"]
+    texts = docs.select(whole_id(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
+                        (F.lit(None) if known is None else known).cast("string").alias("known"))
+    given = [given_id("id").alias(id_col), "lang_pred", "score", "bits", *([] if known is None else ["known"])]
     if isinstance(models, DataFrame):
         return _identify_by_table(texts, models).select(*given)
     names = sorted(models)
@@ -247,33 +250,35 @@ def identify_languages(docs: DataFrame, models: dict[str, CharacterModel] | Data
                     total = np.diff(np.append(0, np.cumsum(np.diff(needed)[which]))[table.first])
                     bits[:, k] = total / np.maximum(1, letters)
                 best = np.argmin(bits, axis=1)
-                known = (letters > 0) & bool(names)
+                some = (letters > 0) & bool(names)
                 least = bits[np.arange(len(best)), best]
                 # Runs of one text are not independent; their evidence is counted for 30 letters at most.
                 odds = np.exp2(np.minimum(letters, 30)[:, None] * (least[:, None] - bits)) if names else np.ones(bits.shape)
-                yield batch(id=b.column("id").slice(row, len(best)),
-                            lang_pred=pa.array([names[i] if ok else UNKNOWN for i, ok in zip(best, known, strict=True)], pa.string()),
-                            score=np.where(known, 1 / odds.sum(axis=1), 0.0), bits=pa.array(least, mask=~known))
+                yield batch(id=b.column("id").slice(row, len(best)), known=b.column("known").slice(row, len(best)),
+                            lang_pred=pa.array([names[i] if ok else UNKNOWN for i, ok in zip(best, some, strict=True)], pa.string()),
+                            score=np.where(some, 1 / odds.sum(axis=1), 0.0), bits=pa.array(least, mask=~some))
 
-    return in_tasks(texts, run, "id long, lang_pred string, score double, bits double").select(*given)
+    return in_tasks(texts, run, "id long, known string, lang_pred string, score double, bits double").select(*given)
 
 
 def with_rejection(found: DataFrame, share: float = 0.999) -> DataFrame:
     """Add ``accepted``: whether a text needs no more bits than the given share of its language's texts.
 
-    The limit of each language is calibrated on the texts found to be in it and
-    lies a tenth above that quantile.
+    The limit of each language is calibrated on texts ``known`` to be in it and
+    lies a tenth above that quantile, so texts in other languages cannot raise
+    it, however many there are.  A language without such texts accepts none.
     """
-    limits = found.where("bits is not null").groupBy("lang_pred").agg(
+    limits = found.where("bits is not null and known = lang_pred").groupBy("lang_pred").agg(
         (1.1 * F.percentile_approx("bits", share, 10_000)).alias("limit"))
     # The limits are a row for each language, so they can be sent to every task.
     return found.join(F.broadcast(limits), "lang_pred", "left").withColumn(
-        "accepted", F.coalesce(F.col("bits") <= F.col("limit"), F.lit(False))).drop("limit")
+        "accepted", F.coalesce(F.col("bits") <= F.col("limit"), F.lit(False))).drop("limit", "known")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Languages of all documents, by models that have not seen the held-out third."""
     docs = read_table(spark, folder, "documents")
     models = fit_languages(docs.where(~held_out(3, 1)))
-    found = persist_result(spark, identify_languages(docs, models), "languages")
+    taught = F.when(~held_out(3, 1), F.col("lang"))
+    found = persist_result(spark, identify_languages(docs, models, known=taught), "languages")
     return with_rejection(found).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score", "bits", "accepted")

@@ -63,7 +63,13 @@ def test_languages_of_unseen_texts(spark):
     rows = [(i, text(lang, rng.randrange(4, 50)), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 100)]
     rows += [(900, None, "aa"), (901, "123 !! ...", "bb"), (902, "", None), (None, "ka", None), (903, "Жщъ цфю" * 5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    found = with_rejection(identify_languages(docs, fit_languages(docs.where("doc_id % 3 = 0 or doc_id < 150"))), 0.99)
+    # Far more texts in an unknown language than in any known one.
+    strange = spark.createDataFrame([(i, "Жщъ цфю" * 5, None) for i in range(1000, 1600)], docs.schema)
+    taught = F.expr("doc_id % 3 = 0 or doc_id < 150")
+    everything = identify_languages(docs.unionByName(strange), fit_languages(docs.where(taught)), known=F.when(taught, F.col("lang")))
+    found = with_rejection(everything, 0.99).cache()
+    assert found.where("doc_id >= 1000 and accepted").count() == 0
+    found = found.where("doc_id is null or doc_id < 1000")
     got = {r.doc_id: r for r in found.collect()}
     assert len(got) == len(rows)
     assert sum(got[i].lang_pred == lang for i, _, lang in rows[150:300]) >= 147
