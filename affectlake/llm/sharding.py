@@ -1,16 +1,17 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-Documents start together with their first group, packed into shards as a whole
-wherever it fits.  In each round the groups of linked documents name the shard
-where most of them are, shards with room for the others first, and their other
-members ask to move there.  A shard admits as many as it has room for.  Rounds
-end when they bring no more documents together.  Documents without links take
-the places that are left.
+Linked documents start evenly spread; only groups that fill a good part of a
+shard are placed as a whole.  In each round the groups of linked documents name
+the shard where most of them are, shards with room for the others first, and
+their other members ask to move there.  A shard admits as many as it has room
+for.  When a round mends little of what is cut, the groups that are still cut are
+packed into the room left.  Documents without links take the last places.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from affectlake.plans.output import persist_result
 
 
 _LARGE = 16  # groups of more than this part of a shard are placed one by one
-_PATIENCE = 3
+_WORTHWHILE = 0.9  # a round that leaves more than this part of the cut links is the last
 
 
 def _which(bounds: list[int], value: Column) -> Column:
@@ -30,39 +31,81 @@ def _which(bounds: list[int], value: Column) -> Column:
     return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda x: x <= value))
 
 
-def _pack(groups: DataFrame, shards: int, capacity: int) -> DataFrame:
-    """Give each group (home, n) a shard; ``loose`` groups fit in none as a whole."""
+def _fit(groups: list, free: list[int]) -> list[dict]:
+    """Place groups (home, n), the largest first, each where it leaves least room; ``loose`` ones fit nowhere as a whole."""
+    placed = []
+    for home, n in sorted(groups, key=lambda g: (-g[1], g[0])):
+        fitting = [s for s, room in enumerate(free) if room >= n]
+        s = min(fitting, key=free.__getitem__) if fitting else max(range(len(free)), key=free.__getitem__)
+        free[s] -= n if fitting else max(0, free[s])
+        placed.append({"home": home, "shard": s, "loose": not fitting})
+    return placed
+
+
+def _table(spark: SparkSession, placed: list[dict]) -> DataFrame:
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(placed)), "array<struct<home: long, shard: int, loose: boolean>>")))
+
+
+def _ends(free: list[int], total: int) -> list[int]:
+    """Where each shard's part ends when ``total`` is cut in proportion to the room left."""
+    room = max(1, sum(free))
+    return [sum(free[:s + 1]) * total // room for s in range(len(free))]
+
+
+def _pack(groups: DataFrame, free: list[int]) -> DataFrame:
+    """Put small groups (home, n) into shards as a whole: they stand in a row that is cut in proportion to the room left."""
     spark = groups.sparkSession
-    free, placed = [capacity] * shards, []
-
-    def place(some: list) -> None:
-        """The largest first, each where it leaves least room."""
-        for home, n in sorted(some, key=lambda g: (-g[1], g[0])):
-            fitting = [s for s in range(shards) if free[s] >= n]
-            s = min(fitting, key=free.__getitem__) if fitting else max(range(shards), key=free.__getitem__)
-            free[s] -= n if fitting else max(0, free[s])
-            placed.append({"home": home, "shard": s, "loose": not fitting})
-
-    large = F.col("n") * _LARGE > capacity
-    place([(r.home, r.n) for r in groups.where(large).select("home", "n").collect()])  # at most _LARGE for each shard
-    small = groups.where(~large).withColumn("place", shuffled("home", seed=6))
-    count, total = small.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    # Small groups stand in a row that is cut in proportion to the room left.
-    room, ends = max(1, sum(free)), [0]
-    for s in range(shards):
-        ends.append(ends[-1] + free[s])
-    ends = [e * min(total, room) // room for e in ends]
-    row = running_total(small, [], "place", ["home"], "n", "end", count).withColumn("shard", _which(ends[1:], F.col("end") - F.col("n")))
-    row = row.withColumn("whole", F.col("end") <= F.element_at(F.array(*map(F.lit, [*ends[1:], -1])), F.col("shard") + 1))
+    groups = groups.withColumn("place", shuffled("home", seed=6))
+    count, total = groups.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    ends = _ends(free, min(total, max(1, sum(free))))
+    row = running_total(groups, [], "place", ["home"], "n", "end", count).withColumn("shard", _which(ends, F.col("end") - F.col("n")))
+    row = row.withColumn("whole", F.col("end") <= F.element_at(F.array(*map(F.lit, [*ends, -1])), F.col("shard") + 1))
     row = persist_result(spark, row.select("home", "n", "shard", "whole"), "shards", "row")
     for s, n in row.where("whole").groupBy("shard").agg(F.sum("n")).collect():  # one row for each shard
         free[s] -= n
-    place([(r.home, r.n) for r in row.where(~F.col("whole")).collect()])  # those across a cut
-    single = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(placed)), "array<struct<home: long, shard: int, loose: boolean>>")))
-    return row.where("whole").select("home", "shard", F.lit(False).alias("loose")).unionByName(single)
+    across = [(r.home, r.n) for r in row.where(~F.col("whole")).collect()]  # one for each cut, and what exceeds the room
+    return row.where("whole").select("home", "shard", F.lit(False).alias("loose")).unionByName(_table(spark, _fit(across, free)))
+
+
+def _cut_links(votes: DataFrame) -> int:
+    """Links of documents that are not in the shard where most of their hub is."""
+    return votes.groupBy("hub").agg((F.sum("votes") - F.max("votes")).alias("cut")).agg(F.sum("cut")).first()[0] or 0
+
+
+def _votes(members: DataFrame, labels: DataFrame) -> DataFrame:
+    return members.join(labels, "id").groupBy("hub", "shard").agg(F.count("*").alias("votes"))
+
+
+def propagation_rounds(members: DataFrame, labels: DataFrame, free: list[int]) -> Iterator[tuple[DataFrame, int]]:
+    """Yield the labels and the number of links they cut, at first and after each round, until nothing moves.
+
+    ``members`` has ``id`` and ``hub``, ``labels`` has ``id``, ``shard`` and
+    ``fixed``.  Documents that are not fixed fill at most ``free`` places of each shard.
+    """
+    spark = members.sparkSession
+    while True:
+        votes = persist_result(spark, _votes(members, labels), "shards", "votes")
+        cut = _cut_links(votes)
+        yield labels, cut
+        if not cut:
+            return
+        load = dict(labels.where("not fixed").groupBy("shard").count().collect())  # one row for each shard
+        room = F.element_at(F.array(*(F.lit(n - load.get(s, 0)) for s, n in enumerate(free))), F.col("shard") + 1)
+        missing = F.sum("votes").over(Window.partitionBy("hub")) - F.col("votes")  # a row for each shard at most
+        fittest = F.max_by("shard", F.struct("fits", "votes", F.xxhash64("hub", "shard")))
+        wanted = votes.withColumn("fits", room >= missing).where(F.col("fits") | (room > 0)).groupBy("hub").agg(
+            fittest.alias("shard"), F.max("votes").alias("votes"))
+        asks = members.join(wanted, "hub").groupBy("id").agg(F.max_by("shard", F.struct("votes", "hub")).alias("to"))
+        moving = persist_result(spark, labels.where("not fixed").join(asks, "id").where("to != shard").select(
+            "id", F.col("to").alias("shard"), F.lit(1).alias("one"), shuffled("id", seed=3).alias("place")), "shards", "moving")
+        admitted = running_total(moving, ["shard"], "place", ["id"], "one", "turn", moving.count()).where(F.col("turn") <= room)
+        if admitted.isEmpty():
+            return
+        labels = persist_result(spark, labels.join(admitted.select("id", F.col("shard").alias("to")), "id", "left").select(
+            "id", F.coalesce("to", "shard").alias("shard"), "fixed"), "shards", "labels")
 
 
-def _propagate(members: DataFrame, shards: int, capacity: int) -> DataFrame:
+def _label(members: DataFrame, shards: int, capacity: int) -> DataFrame:
     """Bring the documents of ``members`` (id, hub) together; returns id, shard, loose."""
     spark = members.sparkSession
     # A hub larger than a shard must be cut: its parts are hubs of their own.
@@ -71,34 +114,36 @@ def _propagate(members: DataFrame, shards: int, capacity: int) -> DataFrame:
         "id", F.xxhash64("hub", F.pmod(shuffled("id", seed=2), F.ceil(F.col("n") / (0.9 * capacity)))).alias("hub")),
         "shards", "members")
     homes = persist_result(spark, members.groupBy("id").agg(F.min("hub").alias("home")), "shards", "homes")
-    packed = _pack(homes.groupBy("home").agg(F.count("*").alias("n")), shards, capacity)
-    labels = persist_result(spark, homes.join(packed, "home").select("id", "shard", "loose"), "shards", "labels")
-    n = labels.count()
-    best, least, waited = labels, None, 0
-    while n:
-        votes = members.join(labels, "id").groupBy("hub", "shard").agg(F.count("*").alias("votes"))
-        cut = votes.groupBy("hub").agg((F.sum("votes") - F.max("votes")).alias("cut")).agg(F.sum("cut")).first()[0]
-        if least is None or cut < least:
-            best, least, waited = labels, cut, 0
-        else:
-            waited += 1
-        if not cut or waited == _PATIENCE:
+
+    # No shard will have room for a large group later, so those are placed first.
+    free = [capacity] * shards
+    large = homes.groupBy("home").agg(F.count("*").alias("n")).where(F.col("n") * _LARGE > capacity)
+    first = _table(spark, _fit([(r.home, r.n) for r in large.collect()], free))  # at most _LARGE for each shard
+    start = F.least(_which(_ends(free, 2**63 - 1), shuffled("id", seed=7)), F.lit(shards - 1))
+    homes = persist_result(spark, homes.join(first, "home", "left").select(
+        "id", "home", F.coalesce("shard", start).alias("shard"), F.col("shard").isNotNull().alias("fixed"),
+        F.coalesce("loose", F.lit(False)).alias("loose")), "shards", "start")
+
+    best, least = None, None
+    for labels, cut in propagation_rounds(members, homes.select("id", "shard", "fixed"), free):
+        if least is not None and cut >= least:
             break
-        load = dict(labels.groupBy("shard").count().collect())  # one row for each shard
-        room = F.element_at(F.array(*(F.lit(capacity - load.get(s, 0)) for s in range(shards))), F.col("shard") + 1)
-        missing = F.sum("votes").over(Window.partitionBy("hub")) - F.col("votes")  # a row for each shard at most
-        fittest = F.max_by("shard", F.struct("fits", "votes", F.xxhash64("hub", "shard")))
-        wanted = votes.withColumn("fits", room >= missing).where(F.col("fits") | (room > 0)).groupBy("hub").agg(
-            fittest.alias("shard"), F.max("votes").alias("votes"))
-        asks = members.join(wanted, "hub").groupBy("id").agg(F.max_by("shard", F.struct("votes", "hub")).alias("to"))
-        moving = persist_result(spark, labels.join(asks, "id").where("to != shard").select(
-            "id", F.col("to").alias("shard"), F.lit(1).alias("one"), shuffled("id", seed=3).alias("place")), "shards", "moving")
-        admitted = running_total(moving, ["shard"], "place", ["id"], "one", "turn", n).where(F.col("turn") <= room)
-        if admitted.isEmpty():
+        slow = least is not None and cut > _WORTHWHILE * least
+        best, least = labels, cut
+        if slow:
             break
-        labels = persist_result(spark, labels.join(admitted.select("id", F.col("shard").alias("to")), "id", "left").select(
-            "id", F.coalesce("to", "shard").alias("shard"), "loose"), "shards", "labels")
-    return best
+    labels = homes.select("id", "home", "loose").join(best, "id")
+    if not least:
+        return labels.select("id", "shard", "loose")
+
+    # What is still cut is packed into the room that whole groups leave.
+    groups = persist_result(spark, labels.groupBy("home").agg(
+        F.count("*").alias("n"), F.min("shard").alias("shard"), (F.min("shard") == F.max("shard")).alias("whole")), "shards", "groups")
+    held = dict(groups.where("whole").groupBy("shard").agg(F.sum("n")).collect())  # one row for each shard
+    packed = _pack(groups.where("not whole").select("home", "n"), [max(0, capacity - held.get(s, 0)) for s in range(shards)])
+    packed = persist_result(spark, labels.join(packed.select("home", F.col("shard").alias("to"), F.col("loose").alias("spilt")), "home", "left").select(
+        "id", F.coalesce("to", "shard").alias("shard"), F.coalesce("spilt", "loose").alias("loose")), "shards", "packed")
+    return packed if _cut_links(_votes(members, packed)) < least else labels.select("id", "shard", "loose")
 
 
 def assign_shards(docs: DataFrame, links: DataFrame, shards: int) -> DataFrame:
@@ -113,7 +158,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int) -> DataFrame:
     total = docs.count()
     capacity = max(1, ceil(total / shards))
     several = links.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub")
-    labels = _propagate(links.join(several, "hub"), shards, total // shards or 1)
+    labels = _label(links.join(several, "hub"), shards, total // shards or 1)
 
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
     quota = F.element_at(F.array(*map(F.lit, quotas)), F.col("shard") + 1)

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from affectlake.llm.sharding import assign_shards, shard_equal_texts
+from affectlake.llm.sharding import assign_shards, propagation_rounds, shard_equal_texts
 from affectlake.llm.source_mixing import WEIGHTS, mix_sources, schedule_documents
 
 
@@ -96,6 +96,18 @@ def test_groups_stay_whole_while_there_is_room(spark, frequent, small, alone):
     assert sum(len(where[f"group {i}"]) > 1 for i in range(small)) == 0
 
 
+def test_rounds_move_documents_and_cut_fewer_links(spark):
+    members = spark.range(3000).selectExpr("id", "id div 3 hub")
+    start = spark.range(3000).selectExpr("id", "int(pmod(xxhash64(id), 10)) shard", "false fixed")
+    cuts = []
+    for labels, cut in propagation_rounds(members, start, [400] * 10):
+        cuts.append(cut)
+        assert max(r["count"] for r in labels.groupBy("shard").count().collect()) <= 400
+        if len(cuts) == 4:
+            break
+    assert len(cuts) > 1 and cuts == sorted(cuts, reverse=True) and cuts[-1] < 0.1 * cuts[0]
+
+
 def test_documents_of_several_groups_come_together(spark):
     ids = spark.range(1200)
     # Chains of six documents: each is linked with the next by a group of two.
