@@ -1,10 +1,11 @@
-"""Near-duplicate vectors by random projection passes.
-
-Each pass gives every vector the signs of its projections on a few random
-directions and compares all vectors that share them.  How often a similar pair
-shares all signs depends on its angle alone, so pairs in dense regions are found
-as surely as others.  Crowded signs are compared in blocks of bounded size.
-Links verified in any pass are united.
+"""Near-duplicate vectors by sorted random projection passes.
+
+Each pass gives every vector the signs of its projections on random directions,
+sorts all vectors by these signs and compares each with the ones just before it.
+A similar pair shares its first signs with a chance that depends on its angle
+alone.  Where more vectors share them than a window holds, all of those are
+compared, in blocks of bounded size, so pairs in dense regions are found as
+surely as others.  Links verified in any pass are united.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from affectlake.session import make_package_importable
 
 _BLOCK = 1024
 _SHARED = 256
+_WINDOW = 512
+_FINER = 16  # more signs, which only refine the order
 #: Numbers from here on stand for vectors that share their id with another vector.
 _OWN_NODE = 2**62
 
@@ -65,16 +68,17 @@ def _units(size: int):
 
 
 def _projected(passes: int, signs: int, size: int, seed: int):
-    """The signs of each vector in each pass, as a number."""
-    planes = np.random.default_rng(seed).normal(size=(passes, size, signs))
-    place = 2 ** np.arange(signs, dtype=np.int64)
+    """The ``signs`` of each vector in each pass as a number, and the ``finer`` ones that follow."""
+    planes = np.random.default_rng(seed).normal(size=(passes, size, signs + _FINER))
+    place = 2 ** np.arange(signs + _FINER, dtype=np.int64)[::-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if len(b):
                 x = _matrix(b.column("unit"))
                 for p in range(passes):
-                    yield batch(turn=pa.array([p] * len(b), pa.int32()), signs=((x @ planes[p]) > 0) @ place,
+                    order = ((x @ planes[p]) > 0) @ place
+                    yield batch(turn=pa.array([p] * len(b), pa.int32()), signs=order >> _FINER, finer=order % 2**_FINER,
                                 id=b.column("id"), unit=b.column("unit"))
     return run
 
@@ -97,6 +101,23 @@ def _block_pairs(df: DataFrame) -> DataFrame:
     )
 
 
+def _link_neighbours(similarity: float):
+    """Link each vector with those of the last ``_WINDOW`` ones before it that are similar enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, x = np.zeros(0, np.int64), None
+        for b in batches:
+            for k in range(0, len(b), _WINDOW):
+                some = b.slice(k, _WINDOW)
+                own = _matrix(some.column("unit"))
+                ids = np.append(ids[-_WINDOW:], some.column("id").to_numpy())
+                x = own if x is None else np.concatenate([x[-_WINDOW:], own])
+                first = len(ids) - len(own)
+                new, old = np.nonzero(np.tril(own @ x.T >= similarity, first - 1))
+                a, low = forest(ids[first:][new], ids[old])
+                yield batch(a=a, b=low)
+    return run
+
+
 def _find_links(similarity: float):
     """Link all vectors of two blocks that are similar enough."""
     def run(table: pa.Table) -> pa.Table:
@@ -159,12 +180,16 @@ def link_similar_vectors(vectors: DataFrame, similarity: float = 0.9, recall: fl
     signs, passes = signs_and_passes(single.count(), similarity, recall)
     project = _projected(passes, signs, size, seed)
     vectors = single.select("id", "unit")
-    crowded = in_tasks(vectors, _sizes(project), "turn int, signs long, n long").groupBy("turn", "signs") \
-        .agg(F.ceil(F.sum("n") / _BLOCK).alias("blocks")).where("blocks > 1")
-    meeting = in_tasks(vectors, project, "turn int, signs long, id long, unit binary") \
-        .join(crowded, ["turn", "signs"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
-    links = kept(_block_pairs(meeting).groupBy("turn", "signs", "lo", "hi").applyInArrow(
-        _find_links(similarity), "a long, b long"), "links")
+    crowded = kept(in_tasks(vectors, _sizes(project), "turn int, signs long, n long").groupBy("turn", "signs")
+                   .agg(F.sum("n").alias("n")).where(F.col("n") > _WINDOW).select("turn", "signs", F.ceil(F.col("n") / _BLOCK).alias("blocks")), "crowded")
+    passed = in_tasks(vectors, project, "turn int, signs long, finer long, id long, unit binary")
+    # Vectors that share all signs are in one range, so no window misses a part of them.
+    order = passed.join(crowded, ["turn", "signs"], "left_anti").repartitionByRange("turn", "signs") \
+        .sortWithinPartitions("turn", "signs", "finer", "id")
+    links = kept(in_tasks(order.select("id", "unit"), _link_neighbours(similarity), "a long, b long"), "links")
+    if not crowded.isEmpty():
+        links = links.unionByName(kept(_block_pairs(passed.drop("finer").join(crowded, ["turn", "signs"])).groupBy(
+            "turn", "signs", "lo", "hi").applyInArrow(_find_links(similarity), "a long, b long"), "crowded-links"))
     shared = groups.where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
     part = kept(connected_components(links.unionByName(shared)), "groups")
 
