@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affectlake.functions.labels import normalized_eye_label
+from affectlake.operators.asof import latest_at
 
 # Fusion emotions; this order also breaks ties between equal posteriors.
 EMOTIONS = ["sad", "anger", "fear", "disgust", "happy"]
@@ -166,3 +167,24 @@ def confidence_quantiles(fused: DataFrame, accuracy: int = 10000) -> DataFrame:
     agg = fused.groupBy("fused_emotion").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("fused_emotion", "n", *[F.col("_q")[i].alias(n)
                                               for i, n in enumerate(["q25", "q50", "q75", "q90"])])
+
+
+SESSION_COLUMNS = ["session_id", "frame", "timestamp", "gaze_emotion", "reading_id", "eeg_zone", "reading_age",
+                   "fused_emotion", "confidence", "p_sad", "p_anger", "p_fear", "p_disgust", "p_happy"]
+
+
+def fused_snapshots(log: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each logged prediction fused with the latest EEG reading at that moment, however old.
+
+    ``log`` has one row per session frame.  Readings name no session and serve
+    all of them; those without a known zone, a confidence or a finite time are
+    left out.  A prediction before the first reading keeps its row, with nulls.
+    """
+    micros = F.round(F.col("timestamp") * 1_000_000).try_cast("long")
+    usable = readings.filter(known_zone(F.col("eeg_zone")) & F.col("eeg_conf").isNotNull()).withColumn("at", micros)
+    snapshots = log.select("session_id", "frame", "timestamp", F.col("emotion").alias("gaze_emotion"),
+                           F.col("confidence").alias("eye_conf"), F.unix_micros("timestamp").alias("at"))
+    paired = latest_at(snapshots, usable, "at", F.struct("reading_id", "eeg_zone", "eeg_conf", "at"), "reading")
+    rows = paired.select("*", "reading.reading_id", "reading.eeg_zone", "reading.eeg_conf",
+                         ((F.col("at") - F.col("reading.at")) / 1_000_000).alias("reading_age"))
+    return fuse(rows, eye_emotion="gaze_emotion").select(*SESSION_COLUMNS)

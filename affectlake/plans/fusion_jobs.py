@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affectlake.operators import fusion
-from affectlake.plans.output import write_table
+from affectlake.operators import fusion, snapshots
+from affectlake.plans.output import persist_result, write_table
 from affectlake.session import run_folder
 from affectlake.sources import read_table
 
@@ -31,9 +31,8 @@ def fused_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def fusion_reading_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading id with a problem and all its reasons; quarantined readings are written apart."""
-    issues = fusion.reading_issues(read_table(spark, folder, "fusion_readings"))
-    out = run_folder(spark, "fusion_reading_issues")
-    write_table(issues.filter("quarantined"), f"{out}/quarantine")
+    issues = persist_result(spark, fusion.reading_issues(read_table(spark, folder, "fusion_readings")), "fusion_reading_issues")
+    write_table(issues.filter("quarantined"), f"{run_folder(spark, 'fusion_reading_issues')}/quarantine")
     return issues
 
 
@@ -58,3 +57,9 @@ def fusion_hourly_emotions(spark: SparkSession, folder: str) -> DataFrame:
 def fusion_confidence_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate confidence quartiles and 90th percentile per fused emotion."""
     return fusion.confidence_quantiles(fused_table(spark, folder))
+
+
+def fuse_live_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every live gaze prediction fused with the EEG reading that was current at that moment."""
+    log = snapshots.dedupe_log(read_table(spark, folder, "snapshot_log"))
+    return persist_result(spark, fusion.fused_snapshots(log, read_table(spark, folder, "fusion_readings")), "fuse_live_sessions")

@@ -1,10 +1,10 @@
 """Reference SQL (DuckDB dialect) for the fusion jobs."""
 
+from affectlake.plans.live_sql import SNAPSHOT_LOG_DEDUPE_SQL
+
 _LABEL = "regexp_replace(lower(trim(eye_emotion)), '_emotion_rating$', '')"
 
-_FUSED = f"""d AS (SELECT DISTINCT ON (reading_id) * FROM fusion_readings
-       WHERE eeg_zone IN ('NEG-LOW', 'NEG-HIGH', 'MIXED') AND eeg_conf IS NOT NULL AND eye_conf IS NOT NULL),
-pr AS (SELECT *, eeg_conf / 100.0 AS a, eye_conf / 100.0 AS b, {_LABEL} AS eye_label,
+_POSTERIOR = f"""pr AS (SELECT *, eeg_conf / 100.0 AS a, eye_conf / 100.0 AS b, {_LABEL} AS eye_label,
          CASE eeg_zone WHEN 'NEG-LOW' THEN [0.75, 0.08, 0.10, 0.04, 0.03]
                        WHEN 'NEG-HIGH' THEN [0.07, 0.40, 0.43, 0.06, 0.04]
                        ELSE [0.05, 0.25, 0.07, 0.35, 0.28] END AS prior
@@ -13,7 +13,11 @@ u AS (SELECT *, list_transform([1, 2, 3, 4, 5], lambda i:
          (a * prior[i] + (1 - a) * 0.2)
          * CASE WHEN eye_label = ['sad', 'anger', 'fear', 'disgust', 'happy'][i] THEN 0.8 * b + 0.1
                 ELSE (1 - 0.8 * b) / 4 END) AS u FROM pr),
-p AS (SELECT *, list_transform(u, lambda v: v / list_sum(u)) AS p FROM u),
+p AS (SELECT *, list_transform(u, lambda v: v / list_sum(u)) AS p FROM u)"""
+
+_FUSED = f"""d AS (SELECT DISTINCT ON (reading_id) * FROM fusion_readings
+       WHERE eeg_zone IN ('NEG-LOW', 'NEG-HIGH', 'MIXED') AND eeg_conf IS NOT NULL AND eye_conf IS NOT NULL),
+{_POSTERIOR},
 f AS (SELECT reading_id, timestamp, eeg_zone, eye_label,
         ['sad', 'anger', 'fear', 'disgust', 'happy'][list_position(p, list_max(p))] AS fused_emotion,
         round_even(100 * list_max(p), 2) AS confidence,
@@ -59,3 +63,17 @@ FUSION_HOURLY_EMOTIONS_SQL = "WITH " + _FUSED + """,
 h AS (SELECT to_timestamp(floor(timestamp / 3600) * 3600) AS hour, fused_emotion, count(*) AS n,
         avg(confidence) AS mean_confidence FROM f GROUP BY ALL)
 SELECT hour, fused_emotion, n, n / sum(n) OVER (PARTITION BY hour) AS share, mean_confidence FROM h"""
+
+FUSE_LIVE_SESSIONS_SQL = f"""WITH s AS (SELECT session_id, frame, timestamp, emotion AS eye_emotion, confidence AS eye_conf,
+         epoch_us(timestamp) AS at FROM ({SNAPSHOT_LOG_DEDUPE_SQL})),
+r AS (SELECT round(timestamp * 1000000)::BIGINT AS at, max(reading_id) AS reading_id FROM fusion_readings
+      WHERE isfinite(timestamp) AND eeg_zone IN ('NEG-LOW', 'NEG-HIGH', 'MIXED') AND eeg_conf IS NOT NULL GROUP BY 1),
+c AS (SELECT DISTINCT reading_id, eeg_zone, eeg_conf FROM fusion_readings),
+d AS (SELECT s.*, r.reading_id, eeg_zone, eeg_conf, (s.at - r.at) / 1000000 AS reading_age
+      FROM s ASOF LEFT JOIN r ON s.at >= r.at LEFT JOIN c ON r.reading_id = c.reading_id),
+{_POSTERIOR}
+SELECT session_id, frame, timestamp, eye_emotion AS gaze_emotion, reading_id, eeg_zone, reading_age,
+  CASE WHEN reading_id IS NOT NULL THEN ['sad', 'anger', 'fear', 'disgust', 'happy'][list_position(p, list_max(p))] END AS fused_emotion,
+  CASE WHEN reading_id IS NOT NULL THEN round_even(100 * list_max(p), 2) END AS confidence,
+  {", ".join(f"CASE WHEN reading_id IS NOT NULL THEN p[{k}] END AS p_{e}"
+             for k, e in enumerate(["sad", "anger", "fear", "disgust", "happy"], 1))} FROM p"""
