@@ -108,7 +108,3 @@ def eeg_projection_2d(spark: SparkSession, folder: str) -> DataFrame:
     d = eeg_labelled_epochs(spark, folder)
     feats = [c for c in d.columns if c not in ("row_id", "Emotion")]
     return project_2d(d, feats)
-
-
-def eeg_write_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return persist_result(spark, eeg_labelled_epochs(spark, folder), "eeg_labelled_epochs")
