@@ -46,6 +46,20 @@ def test_more_tasks_grow_the_same_trees(points):
     assert np.allclose(one["value"], three["value"])
 
 
+def test_features_summed_in_turns_give_the_same_splits(monkeypatch):
+    monkeypatch.setattr(boosting, "_alone", lambda: True)
+    chance = np.random.default_rng(3)
+    bins, params = chance.integers(0, 16, (7, 500), dtype=np.uint8), boosting.BoostingParams(depth=5, bins=16)
+    slopes = np.stack([chance.normal(size=(2, 500)), chance.random((2, 500))])
+    slopes[:, :, ::9] = 0  # rows that a round leaves out still get a value
+    at_once, in_turns = [], []
+    for size, found in ((1 << 20, at_once), (1, in_turns)):
+        monkeypatch.setattr(boosting, "_SUMMED_AT_ONCE", size)
+        found += boosting._grow(bins, slopes, np.ones(500), params)
+    assert (at_once[0] == in_turns[0]).all() and (at_once[1] == in_turns[1]).all()
+    assert (at_once[1][:, ::9] != 0).all()
+
+
 def test_boosting_learns_and_parts_add_up_to_margins(points):
     model = boosting.fit_boosting(points, "label", [0, 1, 2], boosting.BoostingParams(rounds=30, depth=3))
     scored = boosting.attributions(model, model.transform(points)).collect()
