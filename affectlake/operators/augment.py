@@ -1,6 +1,8 @@
 """Balanced and jittered training rows: new rows of small classes lie between near rows of the same class.
 
-The neighbour search never compares all rows of a class.  Rows fall into the
+New rows find their neighbours through the pivots of
+:mod:`affectlake.operators.neighbours`.  :func:`nearest_rows` searches by
+distinct points and never compares all rows of a class either.  Rows fall into the
 cells of a grid over three standardised features, and a base row meets only the
 27 cells around it.  Its neighbours are final once they are closer than one
 cell width, since every row outside those cells is farther away.  The bases
@@ -97,14 +99,8 @@ def spread_copies(rows: DataFrame, label: str, counts: dict, first_id: int) -> D
             .drop("_n", "_need", "_offset", "_times", "_turn"))
 
 
-def balance_classes(ranked: DataFrame, label: str, features: Sequence[str], k: int = 5, seed: int = 42) -> DataFrame:
-    """Add rows between near rows of a class until all classes are as large as the largest.
-
-    ``ranked`` holds finite features and ``_rank``, a row's random place in its
-    class, and must be a stored table.  A new row lies at a random place between
-    its base and one of the base's ``k`` nearest rows, by all features in their
-    own units; the only row of a class is repeated.  New rows get new row ids.
-    """
+def _with_new_rows(ranked: DataFrame, label: str, features: Sequence[str], k: int, seed: int) -> DataFrame:
+    """:func:`balance_classes`, with ``_rank`` kept; a new row has the rank of its base."""
     counts = {r[0]: r[1] for r in ranked.groupBy(label).count().collect()}
     most = max(counts.values(), default=0)
     small = ranked.where(F.col(label).isin([c for c, n in counts.items() if n < most]))
@@ -116,7 +112,18 @@ def balance_classes(ranked: DataFrame, label: str, features: Sequence[str], k: i
         .join(other, [label, "_to"]).withColumn("_u", sampling.uniform_draw(seed, "step", "row_id"))
     new = new.withColumns({c: F.col(c) + F.col("_u") * (F.col(f"_{i}") - F.col(c)) for i, c in enumerate(features)})
     return ranked.withColumn("is_synthetic", F.lit(False)).unionByName(
-        new.select(*ranked.columns, F.lit(True).alias("is_synthetic"))).drop("_rank")
+        new.select(*ranked.columns, F.lit(True).alias("is_synthetic")))
+
+
+def balance_classes(ranked: DataFrame, label: str, features: Sequence[str], k: int = 5, seed: int = 42) -> DataFrame:
+    """Add rows between near rows of a class until all classes are as large as the largest.
+
+    ``ranked`` holds finite features and ``_rank``, a row's random place in its
+    class, and must be a stored table.  A new row lies at a random place between
+    its base and one of the base's ``k`` nearest rows, by all features in their
+    own units; the only row of a class is repeated.  New rows get new row ids.
+    """
+    return _with_new_rows(ranked, label, features, k, seed).drop("_rank")
 
 
 def balance_and_jitter(ranked: DataFrame, stats: dict, label: str = "Emotion", noise: float = 0.02,
@@ -129,20 +136,7 @@ def balance_and_jitter(ranked: DataFrame, stats: dict, label: str = "Emotion", n
     base's two nearest rows; the only row of a class is repeated.  The result is
     in original units, with ``is_synthetic``.
     """
-    counts = {r[0]: r[1] for r in ranked.groupBy(label).count().collect()}
-    top = ranked.agg(F.max("row_id")).first()[0] or 0
-    new = spread_copies(ranked, label, counts, top)
-    most = max(counts.values(), default=0)
-    small = [c for c, n in counts.items() if n < most]
-    searched = ranked.where(F.col(label).isin(small))
-    near = nearest_rows(searched, new, label, features)
-    new = new.withColumn("base", _point(features)).join(near, [label, "base"], "left")
-    pick = F.floor(sampling.uniform_draw(seed, "neighbour", "row_id") * F.size("near")).cast("int")
-    new = new.withColumn("_to", F.coalesce(F.get("near", pick), F.col("base"))) \
-             .withColumn("_u", sampling.uniform_draw(seed, "step", "row_id"))
-    new = new.withColumns({c: F.col(c) + F.col("_u") * (F.col("_to")[i] - F.col(c)) for i, c in enumerate(features)})
-    rows = ranked.withColumn("is_synthetic", F.lit(False)).unionByName(
-        new.select(*ranked.columns, F.lit(True).alias("is_synthetic")))
+    rows = _with_new_rows(ranked, label, features, 2, seed)
     # Row ids may repeat in the input; the rank keeps the noise of such rows apart.
     rows = rows.withColumns({c: F.col(c) + noise * sampling.normal_draw(seed, f"noise:{c}", "row_id", "_rank")
                              for c in features})
