@@ -117,3 +117,34 @@ def test_a_loaded_bundle_scores_like_the_fitted_one(spark, sf001, family, tmp_pa
     want, got = ({r.row_id: list(r.probability) for r in m.transform(p(test)).select("row_id", "probability").collect()}
                  for m, p in ((model, prepare), (loaded, again)))
     assert want and want == got
+
+
+def test_classes_grown_side_by_side_give_the_same_trees(monkeypatch):
+    monkeypatch.setattr(boosting, "_alone", lambda: True)
+    monkeypatch.setattr(boosting.os, "sched_getaffinity", lambda pid: {0, 1})  # fewer cores than classes
+    chance = np.random.default_rng(8)
+    bins, params = chance.integers(0, 16, (7, 600), dtype=np.uint8), boosting.BoostingParams(depth=6, bins=16)
+    slopes = np.stack([chance.normal(size=(3, 600)), chance.random((3, 600))])
+    found = []
+    for least in (1 << 40, 0):
+        monkeypatch.setattr(boosting, "_CELLS_A_HELPER", least)
+        with boosting._grower(bins, 3, params) as grow:
+            found.append(grow(np.arange(7), slopes, np.ones(600)))
+    (nodes, added), (apart, added_apart) = found
+    assert (added == added_apart).all()
+
+    def tree(nodes, at):
+        feature, cut, below, *rest = nodes[:, at]
+        return [feature, cut, *rest, *([] if feature < 0 else [tree(nodes, int(below) + k) for k in (0, 1)])]
+    assert nodes.shape == apart.shape and all(tree(nodes, c) == tree(apart, c) for c in range(3))
+
+
+def test_sums_left_by_the_smaller_node_are_exact(monkeypatch):
+    monkeypatch.setattr(boosting, "_alone", lambda: True)
+    chance = np.random.default_rng(9)
+    bins, params = chance.integers(0, 16, (7, 900), dtype=np.uint8), boosting.BoostingParams(depth=7, bins=16, l1=0.2)
+    slopes, found = np.stack([chance.normal(size=(2, 900)), chance.random((2, 900))]), []
+    for kept in (0, 1 << 22):
+        monkeypatch.setattr(boosting, "_KEPT_SUMS", kept)
+        found.append(boosting._grow(bins, slopes, np.ones(900), params))
+    assert (found[0][0] == found[1][0]).all() and (found[0][1] == found[1][1]).all()
