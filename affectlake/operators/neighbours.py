@@ -3,8 +3,10 @@
 Grids fail with dozens of features, so this index knows only distances.  Each
 class picks about as many pivots as the square root of its rows; a row belongs
 to the cell of its nearest pivot.  A first look at part of its own cell tells
-each row how far its neighbours can be at most.  By the triangle inequality most
-cells then lie too far away, and only the others are compared.
+each row how far its neighbours can be at most.  By the triangle inequality many
+cells then lie too far away, and only the others are compared.  Rows travel in
+large parts of a class that hold rows of all cells, so that a row which needs
+many cells isn't copied for each.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 from affectlake.plans.output import persist_result
 from affectlake.session import make_package_importable
 
-#: Rows of a cell, and rows that ask for neighbours there, that meet in one group.
+#: Rows that are compared at once.
 _BLOCK = 512
+#: Rows of a class that travel together: larger parts are copied less often, smaller ones keep more tasks busy.
+_PART = 32_768
 #: Covers the rounding of distances, so that pruning never drops a true neighbour.
 _SLACK = 1e-9
 
@@ -70,31 +74,48 @@ def _bound(k: int, width: int):
     return run
 
 
-def _ask(pivots: dict, radii: dict):
-    """Repeat each row for every cell that can hold one of its neighbours."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, x, points in _by_class(batches, pivots):
-            gap, radius = _distances(x, points), radii[part.column("label")[0].as_py()]
-            nearest = np.maximum(gap - radius, (gap - gap.min(axis=1, keepdims=True)) / 2)
-            reach = part.column("reach").to_numpy()[:, None]
-            row, cell = np.nonzero((nearest <= reach + _SLACK * (1 + gap)) & (radius >= 0))
-            kept = part.select(["label", "place", "x"]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(cell)], ["label", "place", "x", "cell"])
+def _compare(pivots: dict, radii: dict, k: int):
+    """The ``k`` nearest rows of one block for each row that asks, cell by cell; cells that are too far are skipped."""
+    def run(asking: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(asking) or not len(block):
+            return _answers(asking, np.zeros(0, int), *np.zeros((3, 0)))
+        points, radius = (d[asking["label"][0].as_py()] for d in (pivots, radii))
+        cell = block["cell"].to_numpy()
+        order = np.argsort(cell, kind="stable")
+        x, place = _matrix(block["other_x"], points.shape[1])[order], block["other"].to_numpy()[order]
+        cells, starts = np.unique(cell[order], return_index=True)
+        spans = list(zip(cells, starts, [*starts[1:], len(place)], strict=True))
+        parts = []
+        for start in range(0, len(asking), _BLOCK):
+            some = asking.slice(start, _BLOCK)
+            own, at, reach = _matrix(some["x"], points.shape[1]), some["place"].to_numpy(), some["reach"].to_numpy().copy()
+            gap = _distances(own, points)
+            nearest = np.maximum(gap - radius, (gap - gap.min(axis=1, keepdims=True)) / 2) - _SLACK * (1 + gap)
+            best, near, compared = np.full((len(at), k), np.inf), np.full((len(at), k), -1), np.zeros(len(at), int)
+            for cell, first, last in spans:
+                for f in range(first, last, _BLOCK):
+                    asks = np.flatnonzero(nearest[:, cell] <= reach)
+                    if not len(asks):
+                        break
+                    other = place[f:min(last, f + _BLOCK)]
+                    away = _distances(own[asks], x[f:min(last, f + _BLOCK)])
+                    away[at[asks, None] == other] = np.inf
+                    compared[asks] += len(other)
+                    closer = away.min(axis=1) <= best[asks, -1]
+                    asks, away = asks[closer], np.concatenate([best[asks[closer]], away[closer]], axis=1)
+                    names = np.concatenate([near[asks], np.broadcast_to(other, (len(asks), len(other)))], axis=1)
+                    order = np.lexsort((names, away))[:, :k]
+                    best[asks], near[asks] = np.take_along_axis(away, order, axis=1), np.take_along_axis(names, order, axis=1)
+                    reach[asks] = np.minimum(reach[asks], best[asks, -1])
+            row, col = np.nonzero(np.isfinite(best))
+            parts.append(_answers(some, row, near[row, col], best[row, col], np.where(col == 0, compared[row], 0)))
+        return pa.concat_tables(parts)
     return run
 
 
-def _compare(k: int, width: int):
-    """The ``k`` nearest rows of one block for each row that asks."""
-    def run(asking: pa.Table, block: pa.Table) -> pa.Table:
-        x, own, other = _matrix(asking["x"], width), asking["place"].to_numpy(), block["place"].to_numpy()
-        gap = _distances(x, _matrix(block["x"], width))
-        gap[own[:, None] == other] = np.inf
-        order = np.lexsort((np.broadcast_to(other, gap.shape), gap))[:, :k]
-        gap = np.take_along_axis(gap, order, axis=1)
-        row, col = np.nonzero(np.isfinite(gap))
-        return pa.table({"label": asking["label"].take(pa.array(row)), "place": own[row], "near": other[order[row, col]],
-                         "gap": gap[row, col], "compared": np.where(col == 0, len(other), 0)})
-    return run
+def _answers(asking: pa.Table, row: np.ndarray, near: np.ndarray, gap: np.ndarray, compared: np.ndarray) -> pa.Table:
+    return pa.table({"label": asking["label"].take(pa.array(row)), "place": asking["place"].take(pa.array(row)),
+                     "near": near.astype(np.int64), "gap": gap, "compared": compared.astype(np.int64)})
 
 
 def nearest_places(ranked: DataFrame, label: str, features: Sequence[str], k: int = 5, place: str = "_rank") -> DataFrame:
@@ -130,20 +151,20 @@ def nearest_places(ranked: DataFrame, label: str, features: Sequence[str], k: in
     for r in cells.collect():
         radii[r["label"]][r["cell"]] = r["radius"]
     dealt = placed.join(cells.drop("radius"), ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("place"), "blocks"))
-    bounded = dealt.groupBy("label", "cell", "block").applyInArrow(_bound(k, width), f"{schema}, cell long, away double, reach double")
-    asking = persist_result(spark, bounded.mapInArrow(_ask(pivots, radii), f"{schema}, cell long"), "neighbours", "questions")
-
-    # Both sides of a cell come in blocks; every block of questions meets every block of rows.
-    turns = asking.groupBy("label", "cell").agg(F.ceil(F.count("*") / _BLOCK).alias("turns")).join(cells.drop("radius"), ["label", "cell"])
+    bounded = persist_result(spark, dealt.groupBy("label", "cell", "block").applyInArrow(
+        _bound(k, width), f"{schema}, cell long, away double, reach double"), "neighbours", "bounded")
 
-    def every(of: str):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
-
-    questions = asking.join(turns, ["label", "cell"]).withColumn("turn", F.pmod(F.xxhash64("place"), "turns")).withColumn("block", every("blocks"))
-    answers = placed.join(turns, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("place"), "blocks")).withColumn("turn", every("turns"))
-    keys = ["label", "cell", "block", "turn"]
-    found = questions.select(*keys, "place", "x").groupBy(*keys).cogroup(answers.select(*keys, "place", "x").groupBy(*keys)) \
-        .applyInArrow(_compare(k, width), f"label {kind}, place long, near long, gap double, compared long")
+    # Every part of a class meets every part, so a row travels as often as there are parts, however many cells it needs.
+    parts = F.lit(1)
+    for c, n in sizes.items():
+        parts = F.when(F.col("label") == F.lit(c), max(ceil(n / _PART), min(4, ceil(n / _BLOCK)))).otherwise(parts)
+    own, every = F.pmod("place", parts).cast("int"), F.explode(F.sequence(F.lit(0), parts - 1))
+    questions = bounded.select("label", own.alias("turn"), every.alias("part"), "place", "x", "reach")
+    answers = bounded.select("label", every.alias("turn"), own.alias("part"), "cell", F.col("place").alias("other"), F.col("x").alias("other_x"))
+    keys = ["label", "turn", "part"]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = questions.repartition(tasks, *keys).groupBy(*keys).cogroup(answers.repartition(tasks, *keys).groupBy(*keys)) \
+        .applyInArrow(_compare(pivots, radii, k), f"label {kind}, place long, near long, gap double, compared long")
     order = Window.partitionBy("label", "place").orderBy("gap", "near")
     all_compared = F.sum("compared").over(Window.partitionBy("label", "place"))
     return found.withColumn("compared", all_compared).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k) \

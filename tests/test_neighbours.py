@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from affectlake.operators.neighbours import nearest_places
 from affectlake.plans import eeg_jobs
+from affectlake.session import shared_root
 
 WIDTH = 30
 
@@ -47,6 +50,13 @@ def test_spread_rows_copies_and_small_classes(spark):
     check(spark, points, [0] * 700 + [1] * 800 + [2, 3, 3, 3])
 
 
+def test_rows_that_need_many_cells_are_not_stored_for_each(spark):
+    stored = Path(shared_root(spark)) / "neighbours"
+    before = set(stored.glob("*/*"))
+    check(spark, np.random.default_rng(5).normal(size=(900, WIDTH)), [0] * 900)
+    assert sum(spark.read.parquet(str(p)).count() for p in set(stored.glob("*/*")) - before) <= 2 * 900
+
+
 @pytest.mark.parametrize("which", ["odd", "sf001"])
 def test_balanced_epochs(spark, which, request):
     folder = request.getfixturevalue(which)
