@@ -148,3 +148,12 @@ def test_sums_left_by_the_smaller_node_are_exact(monkeypatch):
         monkeypatch.setattr(boosting, "_KEPT_SUMS", kept)
         found.append(boosting._grow(bins, slopes, np.ones(900), params))
     assert (found[0][0] == found[1][0]).all() and (found[0][1] == found[1][1]).all()
+
+
+def test_rows_predicted_wrong_with_certainty_count_on_their_side(monkeypatch):
+    monkeypatch.setattr(boosting, "_alone", lambda: True)
+    bins = np.repeat(np.array([[0, 1]], np.uint8), 50, axis=1)
+    slope, curve = np.repeat([-0.5, 0.5], 50), np.full(100, 0.5)
+    slope[:20], curve[:20] = 1.0, 1e-16
+    nodes, added = boosting._grow(bins, np.stack([slope, curve])[:, None], np.ones(100), boosting.BoostingParams(depth=1, bins=2))
+    assert nodes[3, 1:] == pytest.approx([-0.1 * (20 - 15) / 16, -0.1 * 25 / 26]) and added[0, 0] == nodes[3, 1]
