@@ -157,3 +157,27 @@ def test_rows_predicted_wrong_with_certainty_count_on_their_side(monkeypatch):
     slope[:20], curve[:20] = 1.0, 1e-16
     nodes, added = boosting._grow(bins, np.stack([slope, curve])[:, None], np.ones(100), boosting.BoostingParams(depth=1, bins=2))
     assert nodes[3, 1:] == pytest.approx([-0.1 * (20 - 15) / 16, -0.1 * 25 / 26]) and added[0, 0] == nodes[3, 1]
+
+
+def test_processes_that_share_the_features_of_a_class_grow_the_same_trees(monkeypatch):
+    monkeypatch.setattr(boosting, "_alone", lambda: True)
+    chance = np.random.default_rng(10)
+    bins, params = chance.integers(0, 16, (7, 600), dtype=np.uint8), boosting.BoostingParams(depth=6, bins=16)
+    bins[5] = bins[1]  # equal splits go to the first feature, whichever process searched it
+    slopes, found = np.stack([chance.normal(size=(3, 600)), chance.random((3, 600))]), []
+    for cores in (3, 9):
+        monkeypatch.setattr(boosting.os, "sched_getaffinity", lambda pid, n=cores: set(range(n)))
+        monkeypatch.setattr(boosting, "_CELLS_A_HELPER", 0)
+        monkeypatch.setattr(boosting, "_CELLS_A_SEARCHER", 1)
+        with boosting._grower(bins, 3, params) as grow:
+            for _ in range(2):
+                nodes, added = grow(np.arange(7), slopes, np.ones(600))
+            found.append((nodes, added))
+    assert (found[0][0] == found[1][0]).all() and (found[0][1] == found[1][1]).all()
+    assert (found[0][0][0] != 5).all()
+
+
+def test_a_process_that_ends_early_is_an_error():
+    ours, _ = boosting.get_context("fork").Pipe()
+    with pytest.raises(RuntimeError, match="ended early"):
+        boosting._received(ours, lambda: False)
