@@ -1,8 +1,10 @@
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from affectlake.models import boosting, core
 from affectlake.plans import model_jobs
@@ -97,6 +99,22 @@ def test_attributions_equal_all_orders_of_features(points):
             assert np.allclose(row.parts[c], [*want, value(())], atol=1e-12)
 
 
+def test_attributions_of_many_rows_look_up_what_equal_cases_share(spark):
+    chance = np.random.default_rng(11)
+    x = chance.normal(size=(4096, 12))
+    rows = spark.createDataFrame([(i, float((v[:6] > 0).sum() % 2), Vectors.dense(v)) for i, v in enumerate(x[:2000])], ["row_id", "label", "features"])
+    model = boosting.fit_boosting(rows, "label", [0, 1], boosting.BoostingParams(rounds=4, depth=9))
+
+    def seconds(part):
+        start = time.process_time()
+        model.contributions(part)
+        return time.process_time() - start
+    every = model.contributions(x)
+    assert np.allclose(every.sum(axis=2), model.staged_margins(x)[:, -1], atol=1e-12)
+    assert np.allclose(every[:4], model.contributions(x[:4]), atol=1e-12)  # too few rows to look anything up
+    assert min(seconds(x) for _ in range(3)) < 24 * min(seconds(x[:64]) for _ in range(3))  # of 64 times the rows
+
+
 def test_trees_without_splits_only_have_a_base(points):
     model = boosting.fit_boosting(points, "label", [0, 1, 2], boosting.BoostingParams(rounds=2, depth=3, min_gain=1e9))
     row = boosting.margins(model, boosting.attributions(model, points)).first()
